@@ -1,0 +1,15 @@
+"""Reference SQL for queries whose result plain SQL can state.
+
+Written for DuckDB over the tables registered as views under their names; the
+tests run each statement and compare it with the Spark job.
+"""
+
+CLEAN_OBSERVATIONS = """
+SELECT DISTINCT ON (obs_id) *
+FROM observations
+WHERE source IS NOT NULL AND name IS NOT NULL AND regexp_matches(name, '[^ ]')
+  AND kind IN ('gauge', 'counter', 'histogram', 'meter', 'timer')
+  AND ts IS NOT NULL AND seq IS NOT NULL
+"""
+
+QUERIES: dict[str, str] = {}
