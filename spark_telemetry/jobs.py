@@ -16,10 +16,11 @@ from spark_telemetry.functions.names import endpoint_of, qualify
 from spark_telemetry.functions.times import DEFAULT_REPORT_TIME, to_micros
 from spark_telemetry.operators import identity as ident
 from spark_telemetry.operators import points as pts
-from spark_telemetry.operators import stats
+from spark_telemetry.operators import receiver, stats
 from spark_telemetry.plans import quality, reports, rollups
 from spark_telemetry.schemas import POINT_COLUMNS
 from spark_telemetry.session import work_path
+from spark_telemetry.sources import bodies as bodies_src
 from spark_telemetry.sources import observations as obs
 from spark_telemetry.sources.settings import resolve_sink_settings as resolve_settings
 from spark_telemetry.sources.tables import read_table
@@ -279,3 +280,39 @@ def missing_sources(spark, base):
 def hourly_counter_deltas(spark, base):
     """Net change of every counter per hour."""
     return rollups.hourly_counter_deltas(_clean(spark, base))
+
+
+# --- receiver ----------------------------------------------------------------
+
+def _points(spark, base):
+    return bodies_src.decoded_points(read_table(spark, base, "pushed_bodies"))
+
+
+def decode_bodies(spark, base):
+    """Typed points of every first-copy body; malformed input is quarantined."""
+    return _points(spark, base)
+
+
+def resent_bodies(spark, base):
+    """Bodies received more than once from the same sender."""
+    return bodies_src.resent_bodies(read_table(spark, base, "pushed_bodies"))
+
+
+def counter_speed(spark, base):
+    """Stored values of received points: counters as change per second."""
+    return receiver.counter_speed(_points(spark, base))
+
+
+def latest_points(spark, base):
+    """Latest received value of every series."""
+    return receiver.latest_points(_points(spark, base))
+
+
+def endpoint_activity(spark, base):
+    """Points, metrics and senders per endpoint and hour."""
+    return receiver.endpoint_activity(_points(spark, base))
+
+
+def parse_tags(spark, base):
+    """Tag key and value rows of every received point."""
+    return receiver.parse_tags(_points(spark, base))
