@@ -16,7 +16,7 @@ from spark_telemetry.functions.names import endpoint_of, qualify
 from spark_telemetry.functions.times import DEFAULT_REPORT_TIME, to_micros
 from spark_telemetry.operators import identity as ident
 from spark_telemetry.operators import points as pts
-from spark_telemetry.operators import receiver, stats
+from spark_telemetry.operators import history, receiver, stats
 from spark_telemetry.plans import quality, reports, rollups
 from spark_telemetry.schemas import POINT_COLUMNS
 from spark_telemetry.session import work_path
@@ -316,3 +316,39 @@ def endpoint_activity(spark, base):
 def parse_tags(spark, base):
     """Tag key and value rows of every received point."""
     return receiver.parse_tags(_points(spark, base))
+
+
+# --- history -----------------------------------------------------------------
+
+def _minute_ticks():
+    return history.Ticks(history.DAY_START, history.DAY_END, 60)
+
+
+def counter_history(spark, base):
+    """Each counter's cumulative total at every minute of the day."""
+    return history.counter_history(_clean(spark, base), _minute_ticks())
+
+
+def drop_empty_gauges(spark, base):
+    """Per minute, gauges skipped from the report because their value is []."""
+    return history.empty_gauge_ticks(_clean(spark, base), _minute_ticks())
+
+
+def rate_history(spark, base):
+    """Moving rates of every meter and timer at every minute of the day."""
+    h = history.rated_sampled_history(_clean(spark, base), _minute_ticks(), kinds=("meter", "timer"))
+    return h.select("source", "name", "kind", F.timestamp_micros("_tick").alias("tick"),
+                    "count", "mean_rate", "m1", "m5", "m15")
+
+
+def quantile_history(spark, base):
+    """Reservoir distribution of every histogram and timer every five minutes."""
+    ticks = history.Ticks(history.DAY_START, history.DAY_END, 300)
+    h = history.rated_sampled_history(_clean(spark, base), ticks, kinds=("histogram", "timer"))
+    return h.select("source", "name", "kind", F.timestamp_micros("_tick").alias("tick"), "count",
+                    *history.DISTRIBUTION_FIELDS)
+
+
+def periodic_snapshots(spark, base):
+    """The snapshots table at every minute of the day."""
+    return history.periodic_snapshots(_clean(spark, base), _minute_ticks())
