@@ -16,12 +16,14 @@ from spark_telemetry.functions.names import endpoint_of, qualify
 from spark_telemetry.functions.times import DEFAULT_REPORT_TIME, to_micros
 from spark_telemetry.operators import identity as ident
 from spark_telemetry.operators import points as pts
-from spark_telemetry.operators import history, receiver, stats
-from spark_telemetry.plans import quality, reports, rollups
+from spark_telemetry.functions import transport
+from spark_telemetry.operators import history, payloads, receiver, stats
+from spark_telemetry.plans import publish, quality, reports, rollups
 from spark_telemetry.schemas import POINT_COLUMNS
 from spark_telemetry.session import work_path
 from spark_telemetry.sources import bodies as bodies_src
 from spark_telemetry.sources import observations as obs
+from spark_telemetry.sources.settings import DEFAULTS as settings_defaults
 from spark_telemetry.sources.settings import resolve_sink_settings as resolve_settings
 from spark_telemetry.sources.tables import read_table
 
@@ -350,5 +352,85 @@ def quantile_history(spark, base):
 
 
 def periodic_snapshots(spark, base):
-    """The snapshots table at every minute of the day."""
-    return history.periodic_snapshots(_clean(spark, base), _minute_ticks())
+    """The snapshots table at every minute of the day, written partitioned by
+    tick hour and read back."""
+    path = work_path(spark, "snapshot-history")
+    snaps = history.periodic_snapshots(_clean(spark, base), _minute_ticks())
+    reports.write_history(snaps, path, ts_col="report_ts", by=("hour",))
+    return spark.read.parquet(path).drop("tick_hour")
+
+
+def report_history(spark, base):
+    """Every process's report at every tick of its application's period over
+    the day, written partitioned by tick date and hour and read back."""
+    path = work_path(spark, "points-history")
+    pts_hist = reports.report_history(_clean(spark, base), read_table(spark, base, "processes"),
+                                      read_table(spark, base, "sink_settings"),
+                                      history.DAY_START, history.DAY_END)
+    reports.write_history(pts_hist, path, seconds_col="timestamp")
+    return spark.read.parquet(path).select(*POINT_COLUMNS)
+
+
+# --- payloads and delivery ---------------------------------------------------
+
+def encode_payloads(spark, base):
+    """The end-of-day report of every process as one JSON array body."""
+    return payloads.encode_payloads(pts.report_points(_clean(spark, base)))
+
+
+def batch_payloads(spark, base, batch_size: int = 10):
+    """The end-of-day report split into bodies of at most ten points."""
+    return payloads.encode_payloads(pts.report_points(_clean(spark, base)), batch_size)
+
+
+def _identity_urls(spark, base, clean):
+    """Receiver URL per source, from the application its names identify; the
+    defaults apply without a known application, and sources of applications
+    with invalid options are dropped (their sink never starts)."""
+    resolved = resolve_settings(read_table(spark, base, "sink_settings"))
+    ids = ident.source_identity(clean).select("source", F.col("app_id").alias("app_key"))
+    joined = ids.join(F.broadcast(resolved.select("app_key", "host", "port", "valid")), on="app_key",
+                      how="left")
+    default = transport.receiver_url(settings_defaults["host"], int(settings_defaults["port"]))
+    url = F.when(F.col("valid").isNull(), F.lit(default)).otherwise(
+        F.concat(F.lit("http://"), F.col("host"), F.lit(":"), F.col("port").cast("string"),
+                 F.lit(transport.PUSH_PATH)))
+    return joined.where(F.coalesce(F.col("valid"), F.lit(True))).select("source", url.alias("url"))
+
+
+def _spool(spark):
+    return transport.SpoolTransport(work_path(spark, "outbox"))
+
+
+def push_payloads(spark, base):
+    """Send every end-of-day body to its application's receiver and record the
+    deliveries.  Here the bodies go to a spool folder under the checkpoint
+    folder (a relay forwards them), since no network is assumed."""
+    clean = _clean(spark, base)
+    bodies = payloads.encode_payloads(pts.report_points(clean))
+    bodies = bodies.join(F.broadcast(_identity_urls(spark, base, clean)), on="source")
+    sent = publish.push_payloads(bodies, _spool(spark))
+    return publish.record_deliveries(sent, work_path(spark, "deliveries"))
+
+
+def delivery_failures(spark, base):
+    """Deliveries of the end-of-day push whose status was not 200 or that raised."""
+    return publish.delivery_failures(push_payloads(spark, base))
+
+
+def publish_report(spark, base):
+    """Encode each process's application report and push it to the
+    application's receiver (spooled here), recording every outcome."""
+    clean = _clean(spark, base)
+    procs = read_table(spark, base, "processes")
+    sets = read_table(spark, base, "sink_settings")
+    resolved = resolve_settings(sets)
+    points = reports.app_report(clean, procs, sets)
+    naming = reports.source_naming(clean, procs, resolved)
+    default = transport.receiver_url(settings_defaults["host"], int(settings_defaults["port"]))
+    urls = (naming.select("source", "app_key")
+            .join(F.broadcast(publish.receivers(resolved)), on="app_key", how="left")
+            .select("source", F.coalesce("url", F.lit(default)).alias("url")))
+    bodies = payloads.encode_payloads(points).join(F.broadcast(urls), on="source")
+    sent = publish.push_payloads(bodies, _spool(spark))
+    return publish.record_deliveries(sent, work_path(spark, "deliveries"))

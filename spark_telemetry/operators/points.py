@@ -64,19 +64,23 @@ def flatten(snapshots: DataFrame) -> DataFrame:
         .where(F.col("field").isNotNull())
 
 
-def name_points(flat: DataFrame, report_time, tag_all: bool = False) -> DataFrame:
+def name_points(flat: DataFrame, report_time=None, tag_all: bool = False) -> DataFrame:
     """Name, stamp and tag flattened statistics.
 
     ``flat`` carries per row ``source, kind, stripped, field, value, value_json``
-    and the naming columns ``prefix``, ``tags`` and ``step``.
+    and the naming columns ``prefix``, ``tags`` and ``step``.  Without a
+    ``report_time`` each row is stamped with its own ``report_ts``.
     """
-    seconds = to_micros(report_time) // 1_000_000
+    if report_time is None:
+        seconds = F.floor(F.unix_micros("report_ts") / F.lit(1_000_000))
+    else:
+        seconds = F.lit(to_micros(report_time) // 1_000_000)
     tagged = F.lit(True) if tag_all else F.col("kind").isin("gauge", "counter")
     return flat.select(
         "source",
         endpoint_of(qualify("prefix", "stripped", F.lit("value"))).alias("endpoint"),
         qualify("prefix", "stripped", "field").alias("metric"),
-        F.lit(seconds).cast("long").alias("timestamp"),
+        seconds.cast("long").alias("timestamp"),
         F.col("step").cast("int").alias("step"),
         "value", "value_json",
         F.lit("GAUGE").alias("counterType"),
