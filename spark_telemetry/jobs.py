@@ -17,10 +17,11 @@ from spark_telemetry.functions.times import DEFAULT_REPORT_TIME, to_micros
 from spark_telemetry.operators import identity as ident
 from spark_telemetry.operators import points as pts
 from spark_telemetry.functions import transport
-from spark_telemetry.operators import history, payloads, receiver, stats
+from spark_telemetry.operators import history, payloads, quantiles, receiver, stats
 from spark_telemetry.plans import publish, quality, reports, rollups
 from spark_telemetry.schemas import POINT_COLUMNS
 from spark_telemetry.session import work_path
+from spark_telemetry.streaming import flush, landing
 from spark_telemetry.sources import bodies as bodies_src
 from spark_telemetry.sources import observations as obs
 from spark_telemetry.sources.settings import DEFAULTS as settings_defaults
@@ -434,3 +435,45 @@ def publish_report(spark, base):
     bodies = payloads.encode_payloads(points).join(F.broadcast(urls), on="source")
     sent = publish.push_payloads(bodies, _spool(spark))
     return publish.record_deliveries(sent, work_path(spark, "deliveries"))
+
+
+# --- whole-history distributions ----------------------------------------------
+
+def histogram_full_quantiles(spark, base):
+    """Exact whole-history distribution of every histogram and timer."""
+    return quantiles.histogram_full_quantiles(_clean(spark, base))
+
+
+def approx_quantiles(spark, base):
+    """Sketch-based whole-history quantiles of every histogram and timer."""
+    return quantiles.approx_quantiles(_clean(spark, base))
+
+
+# --- streaming -----------------------------------------------------------------
+
+def stream_load_observations(spark, base):
+    """Stream the observations table into the clean table and quarantine
+    (checkpointed) and read the clean table back."""
+    root = work_path(spark, "stream-landing")
+    stream = landing.file_stream(spark, base, "observations", file_glob="observations.parquet")
+    query = landing.stream_load_observations(stream, f"{root}/clean", f"{root}/quarantine",
+                                             f"{root}/checkpoint")
+    query.awaitTermination()
+    return landing.read_landed_clean(spark, f"{root}/clean")
+
+
+def stream_decode_bodies(spark, base):
+    """Stream pushed bodies through the receiver ingest and read the points back."""
+    root = work_path(spark, "stream-bodies")
+    stream = landing.file_stream(spark, base, "pushed_bodies", file_glob="pushed_bodies.parquet")
+    query = landing.stream_decode_bodies(stream, f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    return landing.read_decoded(spark, f"{root}/out").select(*bodies_src.POINT_OUTPUT)
+
+
+def flush_report(spark, base):
+    """Land pending observations, then report every series at the end of the day."""
+    root = work_path(spark, "flush")
+    stream = landing.file_stream(spark, base, "observations", file_glob="observations.parquet")
+    return flush.flush_report(stream, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint",
+                              DEFAULT_REPORT_TIME)
