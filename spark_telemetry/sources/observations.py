@@ -39,9 +39,13 @@ def rejection_reason() -> Column:
 
 
 def is_clean() -> Column:
-    return (F.col("source").isNotNull() & F.col("name").isNotNull()
-            & F.col("name").rlike("[^ ]") & F.col("kind").isin(*KINDS)
-            & F.col("ts").isNotNull() & F.col("seq").isNotNull())
+    """True for a valid row and false otherwise (never null, so every row lands
+    in exactly one of the clean table and the quarantine)."""
+    return F.coalesce(
+        F.col("source").isNotNull() & F.col("name").isNotNull()
+        & F.col("name").rlike("[^ ]") & F.col("kind").isin(*KINDS)
+        & F.col("ts").isNotNull() & F.col("seq").isNotNull(),
+        F.lit(False))
 
 
 def deduplicate(raw: DataFrame) -> DataFrame:
