@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
@@ -57,3 +58,10 @@ def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, columns=None, di
     assert len(a) == len(b), f"row counts differ: {len(a)} != {len(b)}"
     diffs = [(x, y) for x, y in zip(a, b) if x != y]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
+
+
+def with_parsed_json(df: pd.DataFrame, column: str = "value_json") -> pd.DataFrame:
+    """Replace JSON text by its parsed value, so numbers compare with tolerance."""
+    out = df.copy()
+    out[column] = out[column].map(lambda v: None if v is None else json.loads(v))
+    return out
