@@ -17,12 +17,22 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its row count is proven
-    to be at most ``max_rows``; otherwise a shuffle join (with adaptive skew
-    handling) is used.  The lookup table is materialized first so the count
-    and the join read the same rows."""
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a lookup table that is usually small (one row per process or per
+    series) without forcing a broadcast.
+
+    Adaptive execution measures the lookup side once it is computed and turns
+    the join into a broadcast only when the measured size is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``; beyond it the join stays
+    a shuffle join whose skewed partitions are split.  No size is guessed."""
+    return big.join(small, on=on, how=how)
+
+
+def join_counted(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a lookup table, broadcasting it only when its counted row count is
+    at most ``max_rows``.  The lookup table is materialized first so the count
+    and the join read the same rows; use when the big side must not shuffle."""
     small = materialize(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)

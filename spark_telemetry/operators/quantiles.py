@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 from spark_telemetry.functions.distribution import QUANTILES, quantile_rank_pair
 from spark_telemetry.functions.portable import by_value
 from spark_telemetry.functions.times import DEFAULT_REPORT_TIME
-from spark_telemetry.operators.common import join_small, materialize
+from spark_telemetry.operators.common import join_counted, materialize
 from spark_telemetry.operators.stats import before
 from spark_telemetry.schemas import SERIES
 
@@ -98,7 +98,7 @@ def exact_quantiles(samples: DataFrame, partitions: int | None = None) -> DataFr
     targets = targets.select(*KEYS, F.array_distinct(F.array(*[c.cast("long") for c in rank_cols]))
                              .alias("_ranks"))
     offsets = offsets.join(targets, on=KEYS).select("_pid", *KEYS, "_offset", "_ranks")
-    located = join_small(local, offsets, on=["_pid", *KEYS])
+    located = join_counted(local, offsets, on=["_pid", *KEYS])
     cum = F.col("_offset") + F.col("_local_cum")
     hits = located.select(*KEYS, "amount", F.explode(F.filter(
         "_ranks", lambda r: (r > cum - F.col("_cnt")) & (r <= cum))).alias("_rank"))
