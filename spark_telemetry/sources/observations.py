@@ -6,9 +6,9 @@ name, ts and seq are present, the name has a non-space character, and kind is
 exactly one of the five kinds.  Every other row goes to the quarantine with the
 first failing check as its reason.
 
-De-duplication shuffles on ``obs_id`` only, which spreads evenly whatever the
-skew of sources or series; every later aggregation then combines partially on
-the map side before shuffling by series.
+De-duplication hashes whole rows (each carries its unique ``obs_id``), which
+spreads evenly whatever the skew of sources or series; every later aggregation
+then combines partially on the map side before shuffling by series.
 """
 
 from __future__ import annotations
@@ -49,8 +49,14 @@ def is_clean() -> Column:
 
 
 def deduplicate(raw: DataFrame) -> DataFrame:
-    """One row per obs_id (copies are identical)."""
-    return raw.dropDuplicates(["obs_id"])
+    """One row per obs_id.
+
+    Copies of an update are identical rows, so a full-row ``distinct`` keeps
+    exactly one per ``obs_id``.  Unlike a keyed drop of duplicates it compiles
+    to a hash aggregate (no sort of all rows) and, since every column is a
+    grouping key, later filters on ts or kind are pushed below it into the
+    parquet scan."""
+    return raw.distinct()
 
 
 def clean_rows(raw: DataFrame) -> DataFrame:
