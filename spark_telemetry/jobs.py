@@ -18,6 +18,7 @@ from spark_telemetry.operators import identity as ident
 from spark_telemetry.operators import points as pts
 from spark_telemetry.functions import transport
 from spark_telemetry.operators import history, payloads, quantiles, receiver, stats
+from spark_telemetry.operators.common import join_small
 from spark_telemetry.plans import publish, quality, reports, rollups
 from spark_telemetry.schemas import POINT_COLUMNS
 from spark_telemetry.session import work_path
@@ -390,8 +391,7 @@ def _identity_urls(spark, base, clean):
     with invalid options are dropped (their sink never starts)."""
     resolved = resolve_settings(read_table(spark, base, "sink_settings"))
     ids = ident.source_identity(clean).select("source", F.col("app_id").alias("app_key"))
-    joined = ids.join(F.broadcast(resolved.select("app_key", "host", "port", "valid")), on="app_key",
-                      how="left")
+    joined = join_small(ids, resolved.select("app_key", "host", "port", "valid"), on="app_key", how="left")
     default = transport.receiver_url(settings_defaults["host"], int(settings_defaults["port"]))
     url = F.when(F.col("valid").isNull(), F.lit(default)).otherwise(
         F.concat(F.lit("http://"), F.col("host"), F.lit(":"), F.col("port").cast("string"),
@@ -409,7 +409,7 @@ def push_payloads(spark, base):
     folder (a relay forwards them), since no network is assumed."""
     clean = _clean(spark, base)
     bodies = payloads.encode_payloads(pts.report_points(clean))
-    bodies = bodies.join(F.broadcast(_identity_urls(spark, base, clean)), on="source")
+    bodies = join_small(bodies, _identity_urls(spark, base, clean), on="source")
     sent = publish.push_payloads(bodies, _spool(spark))
     return publish.record_deliveries(sent, work_path(spark, "deliveries"))
 
@@ -430,9 +430,9 @@ def publish_report(spark, base):
     naming = reports.source_naming(clean, procs, resolved)
     default = transport.receiver_url(settings_defaults["host"], int(settings_defaults["port"]))
     urls = (naming.select("source", "app_key")
-            .join(F.broadcast(publish.receivers(resolved)), on="app_key", how="left")
+            .join(publish.receivers(resolved), on="app_key", how="left")
             .select("source", F.coalesce("url", F.lit(default)).alias("url")))
-    bodies = payloads.encode_payloads(points).join(F.broadcast(urls), on="source")
+    bodies = join_small(payloads.encode_payloads(points), urls, on="source")
     sent = publish.push_payloads(bodies, _spool(spark))
     return publish.record_deliveries(sent, work_path(spark, "deliveries"))
 
@@ -477,3 +477,13 @@ def flush_report(spark, base):
     stream = landing.file_stream(spark, base, "observations", file_glob="observations.parquet")
     return flush.flush_report(stream, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint",
                               DEFAULT_REPORT_TIME)
+
+
+def counter_resets(spark, base):
+    """Received COUNTER points whose cumulative value dropped (a process restart)."""
+    return receiver.counter_resets(_points(spark, base))
+
+
+def report_gaps(spark, base):
+    """Per received series, the reports missing between consecutive points."""
+    return receiver.report_gaps(_points(spark, base))
