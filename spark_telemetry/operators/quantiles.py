@@ -70,6 +70,16 @@ def samples_before(clean: DataFrame, report_time, kinds=("histogram", "timer"))
             .select(*KEYS, "amount"))
 
 
+def _with_empty_series(result: DataFrame, clean: DataFrame, report_time, fill: dict,
+                       kinds=("histogram", "timer")) -> DataFrame:
+    """Add series that only registered (no non-null amount) with n = 0 and the
+    given fill values, as the reservoir summaries report an empty sample."""
+    series = before(clean, report_time).where(F.col("kind").isin(*kinds)).select(*KEYS).distinct()
+    out = series.join(result, on=KEYS, how="left")
+    return out.select(*KEYS, *[F.coalesce(F.col(c), F.lit(fill[c]).cast(result.schema[c].dataType)).alias(c)
+                               for c in result.columns if c not in KEYS])
+
+
 def exact_quantiles(samples: DataFrame, partitions: int | None = None) -> DataFrame:
     """n, max, min, mean, stddev and the six quantiles (definition 6) of every
     series over all its samples, computed without sorting any series in one
@@ -116,8 +126,10 @@ def exact_quantiles(samples: DataFrame, partitions: int | None = None) -> DataFr
 
 def histogram_full_quantiles(clean: DataFrame, report_time=DEFAULT_REPORT_TIME) -> DataFrame:
     """Exact distribution of every histogram and timer over its whole history
-    (timers in nanoseconds)."""
-    return exact_quantiles(samples_before(clean, report_time))
+    (timers in nanoseconds); a series without samples reports zeros."""
+    result = exact_quantiles(samples_before(clean, report_time))
+    zeros = {c: 0 for c in result.columns}
+    return _with_empty_series(result, clean, report_time, zeros)
 
 
 APPROX_QUANTILES = (("median", 0.5), ("p75", 0.75), ("p95", 0.95), ("p99", 0.99), ("p999", 0.999))
@@ -131,5 +143,6 @@ def approx_quantiles(clean: DataFrame, report_time=DEFAULT_REPORT_TIME, accuracy
     agg = s.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n"), F.min("amount").alias("min"), F.max("amount").alias("max"),
         F.percentile_approx("amount", qs, accuracy).alias("_q"))
-    return agg.select(*KEYS, "n", "min", "max",
-                      *[F.col("_q")[i].cast("long").alias(name) for i, (name, _) in enumerate(APPROX_QUANTILES)])
+    result = agg.select(*KEYS, "n", "min", "max",
+                        *[F.col("_q")[i].cast("long").alias(name) for i, (name, _) in enumerate(APPROX_QUANTILES)])
+    return _with_empty_series(result, clean, report_time, {c: 0 for c in result.columns})

@@ -83,13 +83,16 @@ def test_exact_quantiles_match_brute_force(spark, sf001):
             row.append(xs[0] if p < 1 else xs[-1] if p >= cnt else xs[i - 1] + (p - i) * (xs[i] - xs[i - 1]))
         rows.append(row)
     expected = pd.DataFrame(rows, columns=got.columns)
-    assert_same_rows(got, expected, digits=8)
+    assert_same_rows(got[got["n"] > 0], expected, digits=8)
+    empty = got[got["n"] == 0]
+    assert len(empty) > 0 and (empty[["max", "min", "median", "p999"]] == 0).all(axis=None)
 
 
 def test_approx_quantiles_rank_bound(spark, sf001):
     clean = obs_src.read_clean(spark, sf001)
     got = quantiles.approx_quantiles(clean).toPandas().set_index(["source", "name", "kind"])
     samples = quantiles.samples_before(clean, "2026-11-03T00:00:00Z").toPandas()
+    assert (got[got["n"] == 0][["min", "max", "median"]] == 0).all(axis=None)
     for key, g in samples.groupby(["source", "name", "kind"]):
         xs = np.sort(g["amount"].to_numpy())
         n = len(xs)
