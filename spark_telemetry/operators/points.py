@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from spark_telemetry.functions.distribution import DISTRIBUTION_FIELDS
 from spark_telemetry.functions.json_values import is_empty_array, json_number, json_text
-from spark_telemetry.functions.names import endpoint_of, qualify
+from spark_telemetry.functions.names import endpoint_of, qualify, strip_name
 from spark_telemetry.functions.times import DEFAULT_REPORT_TIME, to_micros
 from spark_telemetry.operators.identity import source_identity, with_stripped
 from spark_telemetry.operators.stats import DEFAULT_LAST_N, series_snapshots
@@ -87,22 +87,46 @@ def name_points(flat: DataFrame, report_time=None, tag_all: bool = False) -> Dat
         F.when(tagged, F.coalesce(F.col("tags"), F.lit(""))).otherwise(F.lit("")).alias("tags"))
 
 
+def convert_units(snapshots: DataFrame, rate_unit: str = "SECONDS",
+                  duration_unit: str = "SECONDS") -> DataFrame:
+    """Snapshots with rates per ``rate_unit`` and timer durations (given in
+    seconds) in ``duration_unit``; counts are untouched."""
+    from spark_telemetry.functions.times import NANOS_PER_UNIT, SECONDS_PER_RATE_UNIT, unit_name
+    rate_factor = float(SECONDS_PER_RATE_UNIT[unit_name(rate_unit, SECONDS_PER_RATE_UNIT)])
+    seconds_per_duration = NANOS_PER_UNIT[unit_name(duration_unit, NANOS_PER_UNIT)] / 1e9
+    out = snapshots
+    if rate_factor != 1.0:
+        for c in RATE_FIELDS:
+            out = out.withColumn(c, F.col(c) * F.lit(rate_factor))
+    if seconds_per_duration != 1.0:
+        timer = F.col("kind") == "timer"
+        for c in DISTRIBUTION_FIELDS:
+            out = out.withColumn(c, F.when(timer, F.col(c) / F.lit(seconds_per_duration)).otherwise(F.col(c)))
+    return out
+
+
 def report_points(clean: DataFrame, report_time=DEFAULT_REPORT_TIME, *, prefix: str = "",
                   tags: str = "", step: int = 60, tag_all: bool = False, where: Column | None = None,
                   last_n: int | None = DEFAULT_LAST_N, identity: DataFrame | None = None,
-                  naming: DataFrame | None = None) -> DataFrame:
+                  naming: DataFrame | None = None, remove: str | None = None,
+                  rate_unit: str = "SECONDS", duration_unit: str = "SECONDS") -> DataFrame:
     """All points of every series at ``report_time`` (the full report).
 
     ``where`` is a caller's predicate on the registered ``name`` and ``kind``,
     applied before aggregation; the identity used for stripping still comes from
-    all names of a source.  ``naming`` optionally gives per-source ``prefix``,
-    ``tags`` and ``step`` (sources missing from it produce no points).
+    all names of a source, unless ``remove`` gives the text to strip from every
+    name.  ``naming`` optionally gives per-source ``prefix``, ``tags`` and
+    ``step`` (sources missing from it produce no points).  Rates are per
+    ``rate_unit`` and timer durations in ``duration_unit``.
     """
-    identity = identity if identity is not None else source_identity(clean)
     rows = clean if where is None else clean.where(where)
-    snaps = series_snapshots(rows, report_time, last_n)
+    snaps = convert_units(series_snapshots(rows, report_time, last_n), rate_unit, duration_unit)
     flat = flatten(snaps)
-    flat = with_stripped(flat, identity)
+    if remove is not None:
+        flat = flat.withColumn("remove", F.lit(remove)).withColumn("stripped", strip_name("name", "remove"))
+    else:
+        identity = identity if identity is not None else source_identity(clean)
+        flat = with_stripped(flat, identity)
     if naming is None:
         flat = flat.select("*", F.lit(prefix).alias("prefix"), F.lit(tags).alias("tags"),
                            F.lit(step).alias("step"))
