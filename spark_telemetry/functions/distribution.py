@@ -8,6 +8,9 @@ otherwise x[i] + (p - i)(x[i+1] - x[i]).  An empty sample gives 0.
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,3 +79,24 @@ def distribution_columns(scale: float = 1.0) -> list[Column]:
             c = c / F.lit(float(scale))
         out.append(c.cast("double").alias(name))
     return out
+
+
+def sample_statistics(values) -> list[float]:
+    """The ten distribution fields of a sample held in task memory (numpy),
+    in the order of ``DISTRIBUTION_FIELDS``; an empty sample gives zeros.
+    Used by the per-series scans that slide a bounded reservoir."""
+    n = len(values)
+    if n == 0:
+        return [0.0] * len(DISTRIBUTION_FIELDS)
+    xs = np.sort(np.asarray(values, dtype=np.float64))
+    out = [float(xs[-1]), float(xs[0]), float(xs.mean()), float(np.std(xs, ddof=1)) if n > 1 else 0.0]
+    for _, q in QUANTILES:
+        p = q * (n + 1)
+        i = math.floor(p)
+        if p < 1:
+            out.append(float(xs[0]))
+        elif p >= n:
+            out.append(float(xs[-1]))
+        else:
+            out.append(float(xs[i - 1]) + (p - i) * (float(xs[i]) - float(xs[i - 1])))
+    return out

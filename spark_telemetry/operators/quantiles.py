@@ -20,7 +20,6 @@ The approximate variant uses Spark's mergeable quantile sketch
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spark_telemetry.functions.times import DEFAULT_REPORT_TIME, micros_lit
+from spark_telemetry.functions.times import DEFAULT_REPORT_TIME
 from spark_telemetry.operators.common import join_small
 from spark_telemetry.operators.identity import source_identity, with_stripped
-from spark_telemetry.operators.stats import counter_totals, moving_rates, series_snapshots, timer_summary
+from spark_telemetry.operators.stats import counter_totals, moving_rates, timer_summary
 from spark_telemetry.functions.json_values import is_empty_array
 
 # Points a snapshot of each kind contributes to a report.
