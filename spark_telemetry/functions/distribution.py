@@ -21,8 +21,24 @@ QUANTILES = (("median", 0.5), ("p75", 0.75), ("p95", 0.95), ("p98", 0.98),
 DISTRIBUTION_FIELDS = ("max", "min", "mean", "stddev") + tuple(n for n, _ in QUANTILES)
 
 
-def quantile_of_sorted(xs: Column, q: float) -> Column:
-    """Quantile q of an ascending array of numbers (definition 6)."""
+def quantile_sql(xs: str, q: float) -> str:
+    """SQL text of quantile q of the ascending array expression ``xs``."""
+    n = f"size({xs})"
+    p = f"({q!r}D * CAST({n} + 1 AS DOUBLE))"
+    i = f"CAST(floor({p}) AS INT)"
+    lo = f"CAST(element_at({xs}, greatest({i}, 1)) AS DOUBLE)"
+    hi = f"CAST(element_at({xs}, least({i} + 1, greatest({n}, 1))) AS DOUBLE)"
+    return (f"CASE WHEN {n} = 0 THEN 0D "
+            f"WHEN {p} < 1 THEN CAST(element_at({xs}, 1) AS DOUBLE) "
+            f"WHEN {p} >= {n} THEN CAST(element_at({xs}, {n}) AS DOUBLE) "
+            f"ELSE {lo} + ({p} - {i}) * ({hi} - {lo}) END")
+
+
+def quantile_of_sorted(xs, q: float) -> Column:
+    """Quantile q of an ascending array of numbers (definition 6); ``xs`` is a
+    column name (built as one SQL expression) or a Column."""
+    if isinstance(xs, str):
+        return F.expr(quantile_sql(xs, q))
     n = F.size(xs)
     p = F.lit(q) * (n + F.lit(1)).cast("double")
     i = F.floor(p).cast("int")
@@ -61,24 +77,15 @@ def sample_aggregates(value: str = "amount") -> list[Column]:
 
 def distribution_columns(scale: float = 1.0) -> list[Column]:
     """The ten distribution fields from :func:`sample_aggregates`, divided by scale.
-    An empty sample gives 0 in every field."""
-    empty = F.coalesce(F.col("_n"), F.lit(0)) == 0
-    cols = {
-        "max": F.col("_max"),
-        "min": F.col("_min"),
-        "mean": F.col("_mean"),
-        "stddev": F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(F.col("_sd")),
-    }
-    xs = F.coalesce(F.col("_xs"), F.array().cast("array<bigint>"))
+    An empty sample gives 0 in every field.  Each field is one SQL expression."""
+    xs = "coalesce(_xs, CAST(array() AS ARRAY<BIGINT>))"
+    cols = {"max": "_max", "min": "_min", "mean": "_mean",
+            "stddev": "CASE WHEN _n <= 1 THEN 0D ELSE _sd END"}
     for name, q in QUANTILES:
-        cols[name] = quantile_of_sorted(xs, q)
-    out = []
-    for name in DISTRIBUTION_FIELDS:
-        c = F.when(empty, F.lit(0.0)).otherwise(cols[name])
-        if scale != 1.0:
-            c = c / F.lit(float(scale))
-        out.append(c.cast("double").alias(name))
-    return out
+        cols[name] = quantile_sql(xs, q)
+    divide = "" if scale == 1.0 else f" / {float(scale)!r}D"
+    return [F.expr(f"CAST((CASE WHEN coalesce(_n, 0) = 0 THEN 0D ELSE {cols[name]} END){divide} AS DOUBLE)")
+            .alias(name) for name in DISTRIBUTION_FIELDS]
 
 
 def sample_statistics(values) -> list[float]:

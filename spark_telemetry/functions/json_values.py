@@ -15,28 +15,45 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
+
+
+def json_number_sql(col: str) -> str:
+    """SQL text: the JSON value of ``col`` as a double when it is a finite number."""
+    v = f"try_parse_json({col})"
+    d = f"try_variant_get({v}, '$', 'double')"
+    return (f"CASE WHEN schema_of_variant({v}) RLIKE '{NUMBER_TYPES}' AND {d} IS NOT NULL "
+            f"AND NOT isnan({d}) AND abs({d}) != CAST('Infinity' AS DOUBLE) THEN {d} END")
+
+
+def json_text_sql(col: str) -> str:
+    """SQL text: ``col`` unchanged when it parses as JSON, else null."""
+    return f"CASE WHEN try_parse_json({col}) IS NOT NULL THEN {col} END"
+
+
+def is_empty_array_sql(col: str) -> str:
+    """SQL text: true when ``col`` parses as an empty JSON array."""
+    return f"coalesce(json_array_length({col}) = 0, false)"
+
+
 def parsed(text) -> Column:
     """The text parsed as a variant; null when it is not valid JSON."""
     return F.try_parse_json(_col(text))
 
 
-def json_number(text) -> Column:
-    """The JSON value as a double when it is a finite number, else null."""
-    v = parsed(text)
-    is_number = F.schema_of_variant(v).rlike(r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)")
-    d = F.try_variant_get(v, "$", "double")
-    finite = d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-    return F.when(is_number & finite, d)
+def json_number(text: str) -> Column:
+    """The JSON value of column ``text`` as a double when it is a finite number, else null."""
+    return F.expr(json_number_sql(text))
 
 
-def json_text(text) -> Column:
-    """The JSON text unchanged when it parses, else null."""
-    return F.when(parsed(text).isNotNull(), _col(text))
+def json_text(text: str) -> Column:
+    """Column ``text`` unchanged when it parses as JSON, else null."""
+    return F.expr(json_text_sql(text))
 
 
-def is_empty_array(text) -> Column:
-    """True when the text parses as a JSON array with no elements (spacing ignored)."""
-    return F.coalesce(F.json_array_length(_col(text)) == 0, F.lit(False))
+def is_empty_array(text: str) -> Column:
+    """True when column ``text`` parses as a JSON array with no elements (spacing ignored)."""
+    return F.expr(is_empty_array_sql(text))
 
 
 def quote(text) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_telemetry.functions.distribution import DISTRIBUTION_FIELDS
-from spark_telemetry.functions.json_values import is_empty_array, json_number, json_text
+from spark_telemetry.functions.json_values import is_empty_array_sql, json_number_sql, json_text_sql
 from spark_telemetry.functions.names import endpoint_of, qualify, strip_name
 from spark_telemetry.functions.times import DEFAULT_REPORT_TIME, to_micros
 from spark_telemetry.operators.identity import source_identity, with_stripped
@@ -34,34 +34,32 @@ FIELDS_BY_KIND = {
 }
 
 
-def _field(name: str) -> Column:
+def _field_sql(name: str) -> str:
     if name == "value":
-        return F.struct(F.lit("value").alias("field"),
-                        json_number("gauge_json").alias("value"),
-                        json_text("gauge_json").alias("value_json"))
+        return (f"named_struct('field', 'value', 'value', {json_number_sql('gauge_json')}, "
+                f"'value_json', {json_text_sql('gauge_json')})")
     if name == "count":
-        return F.struct(F.lit("count").alias("field"),
-                        F.col("count").cast("double").alias("value"),
-                        F.col("count").cast("string").alias("value_json"))
-    return F.struct(F.lit(name).alias("field"),
-                    F.col(name).cast("double").alias("value"),
-                    F.col(name).cast("double").cast("string").alias("value_json"))
+        return "named_struct('field', 'count', 'value', CAST(`count` AS DOUBLE), " \
+               "'value_json', CAST(`count` AS STRING))"
+    return (f"named_struct('field', '{name}', 'value', CAST(`{name}` AS DOUBLE), "
+            f"'value_json', CAST(CAST(`{name}` AS DOUBLE) AS STRING))")
+
+
+def _fields_sql() -> str:
+    branches = [f"WHEN 'gauge' THEN CASE WHEN NOT {is_empty_array_sql('gauge_json')} "
+                f"THEN array({_field_sql('value')}) END"]
+    for k in ("counter", "histogram", "meter", "timer"):
+        branches.append(f"WHEN '{k}' THEN array({', '.join(_field_sql(f) for f in FIELDS_BY_KIND[k])})")
+    return f"CASE kind {' '.join(branches)} END"
 
 
 def flatten(snapshots: DataFrame) -> DataFrame:
     """One row per published statistic: the snapshot's other columns plus
     ``field``, ``value`` and ``value_json``.  Gauges whose latest value is an
     empty JSON array give no row.  No shuffle: a generator over each row."""
-    kind = F.col("kind")
-    fields = F.when(kind == "gauge", F.when(~is_empty_array("gauge_json"),
-                                            F.array(_field("value"))))
-    for k in ("counter", "histogram", "meter", "timer"):
-        fields = fields.when(kind == k, F.array(*[_field(f) for f in FIELDS_BY_KIND[k]]))
     keep = [c for c in snapshots.columns if c not in ("gauge_json", "count", "value")
             and c not in RATE_FIELDS + DISTRIBUTION_FIELDS]
-    return snapshots.select(*keep, F.inline_outer(F.coalesce(fields, F.array().cast(
-        "array<struct<field:string,value:double,value_json:string>>"))))\
-        .where(F.col("field").isNotNull())
+    return snapshots.select(*keep, F.inline(F.expr(_fields_sql())))
 
 
 def name_points(flat: DataFrame, report_time=None, tag_all: bool = False) -> DataFrame:
@@ -94,15 +92,14 @@ def convert_units(snapshots: DataFrame, rate_unit: str = "SECONDS",
     from spark_telemetry.functions.times import NANOS_PER_UNIT, SECONDS_PER_RATE_UNIT, unit_name
     rate_factor = float(SECONDS_PER_RATE_UNIT[unit_name(rate_unit, SECONDS_PER_RATE_UNIT)])
     seconds_per_duration = NANOS_PER_UNIT[unit_name(duration_unit, NANOS_PER_UNIT)] / 1e9
-    out = snapshots
+    changes = {}
     if rate_factor != 1.0:
-        for c in RATE_FIELDS:
-            out = out.withColumn(c, F.col(c) * F.lit(rate_factor))
+        changes.update({c: F.col(c) * F.lit(rate_factor) for c in RATE_FIELDS})
     if seconds_per_duration != 1.0:
         timer = F.col("kind") == "timer"
-        for c in DISTRIBUTION_FIELDS:
-            out = out.withColumn(c, F.when(timer, F.col(c) / F.lit(seconds_per_duration)).otherwise(F.col(c)))
-    return out
+        changes.update({c: F.when(timer, F.col(c) / F.lit(seconds_per_duration)).otherwise(F.col(c))
+                        for c in DISTRIBUTION_FIELDS})
+    return snapshots.withColumns(changes) if changes else snapshots
 
 
 def report_points(clean: DataFrame, report_time=DEFAULT_REPORT_TIME, *, prefix: str = "",

@@ -120,10 +120,9 @@ def series_snapshots(clean: DataFrame, report_time=DEFAULT_REPORT_TIME,
     dist = sample_distribution(rows, last_n, timer_scale)
     snap = totals.join(dist, on=list(SERIES), how="left")
     sampled = F.col("kind").isin("histogram", "timer")
-    for c in DISTRIBUTION_FIELDS:
-        snap = snap.withColumn(c, F.when(sampled, F.coalesce(F.col(c), F.lit(0.0))))
+    filled = {c: F.when(sampled, F.coalesce(F.col(c), F.lit(0.0))).alias(c) for c in DISTRIBUTION_FIELDS}
     return snap.select(*SERIES, micros_lit(report_time).alias("report_ts"),
-                       *[c for c in SNAPSHOT_COLUMNS if c not in SERIES + ("report_ts",)])
+                       *[filled.get(c, F.col(c)) for c in SNAPSHOT_COLUMNS if c not in SERIES + ("report_ts",)])
 
 
 def gauge_latest(clean: DataFrame, report_time=DEFAULT_REPORT_TIME) -> DataFrame:

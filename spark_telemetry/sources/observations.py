@@ -91,6 +91,16 @@ def land_observations(raw: DataFrame, clean_path: str, quarantine_path: str) ->
     return {"clean": clean_path, "quarantine": quarantine_path}
 
 
+def land_clean(raw: DataFrame, clean_path: str) -> DataFrame:
+    """Write the clean rows (partitioned by UTC date of ``ts``) and read them
+    back.  Reports that pass over the rows several times read this copy: the
+    de-duplication shuffle runs once, and every pass still gets its filters
+    and columns pushed into the parquet scan and its dates pruned."""
+    clean_rows(raw).withColumn("date", utc_date("ts")).write.mode("overwrite")\
+        .partitionBy("date").parquet(clean_path)
+    return read_landed(raw.sparkSession, clean_path)
+
+
 def read_landed(spark: SparkSession, clean_path: str) -> DataFrame:
     """The clean table written by :func:`land_observations`."""
     return spark.read.parquet(clean_path)
