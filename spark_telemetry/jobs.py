@@ -38,9 +38,17 @@ def _raw(spark, base):
 
 
 def _clean(spark, base):
+    """Clean rows as a lazy plan: for jobs that pass over the rows once."""
     return obs.read_clean(spark, base)
 
 
+def _landed(spark, base):
+    """Clean rows landed once under the checkpoint folder: for jobs whose
+    branches pass over the rows several times, so the de-duplication shuffle
+    runs once instead of once per branch."""
+    return obs.land_clean(_raw(spark, base), work_path(spark, "clean-observations"))
+
+
 # --- landing -----------------------------------------------------------------
 
 def load_observations(spark: SparkSession, base: str) -> DataFrame:
@@ -91,7 +99,7 @@ def kind_conflicts(spark, base):
 
 def series_snapshots(spark, base):
     """One snapshot per series at the end of the day."""
-    return stats.series_snapshots(_clean(spark, base), DEFAULT_REPORT_TIME)
+    return stats.series_snapshots(_landed(spark, base), DEFAULT_REPORT_TIME)
 
 
 def gauge_latest(spark, base):
@@ -106,7 +114,7 @@ def counter_totals(spark, base):
 
 def histogram_summary(spark, base):
     """Each histogram's count and distribution of its latest 1028 samples."""
-    return stats.histogram_summary(_clean(spark, base))
+    return stats.histogram_summary(_landed(spark, base))
 
 
 def meter_summary(spark, base):
@@ -121,18 +129,18 @@ def moving_rates(spark, base):
 
 def timer_summary(spark, base):
     """Each timer's count, rates and duration distribution in seconds."""
-    return stats.timer_summary(_clean(spark, base))
+    return stats.timer_summary(_landed(spark, base))
 
 
 def convert_rates(spark, base):
     """Meter and timer rates per minute."""
     return stats.convert_rates(stats.series_snapshots(
-        _clean(spark, base).where(F.col("kind").isin("meter", "timer"))), "MINUTES")
+        _landed(spark, base).where(F.col("kind").isin("meter", "timer"))), "MINUTES")
 
 
 def convert_durations(spark, base):
     """Timer distributions in milliseconds."""
-    nanos = stats.timer_summary(_clean(spark, base), timer_scale=1.0)
+    nanos = stats.timer_summary(_landed(spark, base), timer_scale=1.0)
     return stats.convert_durations(nanos, "MILLISECONDS")
 
 
@@ -145,19 +153,19 @@ def source_identity(spark, base):
 
 def strip_names(spark, base):
     """Every series' name with its process identity text removed."""
-    return ident.strip_names(_clean(spark, base))
+    return ident.strip_names(_landed(spark, base))
 
 
 def qualify_names(spark, base, prefix: str = "prod.etl"):
     """Published value or count name of every series under a prefix."""
-    s = ident.strip_names(_clean(spark, base))
+    s = ident.strip_names(_landed(spark, base))
     field = F.when(F.col("kind") == "gauge", F.lit("value")).otherwise(F.lit("count"))
     return s.select("source", "name", "kind", qualify(F.lit(prefix), "stripped", field).alias("metric"))
 
 
 def derive_endpoint(spark, base, prefix: str = ""):
     """Endpoint of every series: first segment of its qualified value name."""
-    s = ident.strip_names(_clean(spark, base))
+    s = ident.strip_names(_landed(spark, base))
     return s.select("source", "name", "kind",
                     endpoint_of(qualify(F.lit(prefix), "stripped", F.lit("value"))).alias("endpoint"))
 
@@ -166,26 +174,26 @@ def derive_endpoint(spark, base, prefix: str = ""):
 
 def full_report(spark, base):
     """All points of every series at the end of the day."""
-    return pts.report_points(_clean(spark, base), DEFAULT_REPORT_TIME)
+    return pts.report_points(_landed(spark, base), DEFAULT_REPORT_TIME)
 
 
 def gauge_points(spark, base):
     """One point per gauge, skipping gauges whose value is an empty array."""
-    clean = _clean(spark, base)
+    clean = _landed(spark, base)
     return pts.report_points(clean, DEFAULT_REPORT_TIME, where=F.col("kind") == "gauge",
                              identity=ident.source_identity(clean))
 
 
 def counter_points(spark, base, tags: str = "idc=lg"):
     """One tagged point per counter with its lifetime total."""
-    clean = _clean(spark, base)
+    clean = _landed(spark, base)
     return pts.report_points(clean, DEFAULT_REPORT_TIME, tags=tags, where=F.col("kind") == "counter",
                              identity=ident.source_identity(clean))
 
 
 def flatten_snapshots(spark, base):
     """Histogram, meter and timer snapshots as one untagged row per statistic."""
-    clean = _clean(spark, base)
+    clean = _landed(spark, base)
     snaps = stats.series_snapshots(clean.where(F.col("kind").isin("histogram", "meter", "timer")))
     flat = ident.with_stripped(pts.flatten(snaps), ident.source_identity(clean))
     return flat.select("source", "name", "kind", "field",
@@ -195,7 +203,7 @@ def flatten_snapshots(spark, base):
 
 def stamp_points(spark, base):
     """The full report at 12:00:00.750 stamped with step 30 and tags on every point."""
-    return pts.report_points(_clean(spark, base), "2026-11-02T12:00:00.750Z", step=30,
+    return pts.report_points(_landed(spark, base), "2026-11-02T12:00:00.750Z", step=30,
                              tags="idc=lg,loc=north", tag_all=True)
 
 
@@ -210,7 +218,7 @@ def make_points(spark, base):
 
 def filter_metrics(spark, base):
     """The full report restricted to meters and names containing '.tasks.'."""
-    clean = _clean(spark, base)
+    clean = _landed(spark, base)
     accept = (F.col("kind") == "meter") | F.col("name").contains(".tasks.")
     return pts.report_points(clean, DEFAULT_REPORT_TIME, where=accept,
                              identity=ident.source_identity(clean))
@@ -218,12 +226,12 @@ def filter_metrics(spark, base):
 
 def report_size(spark, base):
     """Points each process contributes to the end-of-day report, by kind."""
-    return rollups.report_size(stats.series_snapshots(_clean(spark, base)))
+    return rollups.report_size(stats.series_snapshots(_landed(spark, base)))
 
 
 def name_collisions(spark, base):
     """Published names that several processes emit identically."""
-    return rollups.name_collisions(pts.report_points(_clean(spark, base)))
+    return rollups.name_collisions(pts.report_points(_landed(spark, base)))
 
 
 # --- application reports -----------------------------------------------------
@@ -235,20 +243,20 @@ def resolve_sink_settings(spark, base):
 
 def app_report(spark, base):
     """Each process's end-of-day report with its application's sink options."""
-    return reports.app_report(_clean(spark, base), read_table(spark, base, "processes"),
+    return reports.app_report(_landed(spark, base), read_table(spark, base, "processes"),
                               read_table(spark, base, "sink_settings"))
 
 
 def app_settings_report(spark, base):
     """The mid-day report with settings as they stood at mid-day."""
-    return reports.app_report(_clean(spark, base), read_table(spark, base, "processes"),
+    return reports.app_report(_landed(spark, base), read_table(spark, base, "processes"),
                               read_table(spark, base, "sink_settings"), MID_DAY,
                               settings_as_of=MID_DAY)
 
 
 def app_counter_rollup(spark, base):
     """Counter totals per application and stripped name."""
-    return rollups.app_counter_rollup(_clean(spark, base), read_table(spark, base, "processes"))
+    return rollups.app_counter_rollup(_landed(spark, base), read_table(spark, base, "processes"))
 
 
 def identity_mismatch(spark, base):
@@ -268,7 +276,7 @@ def top_meter_sources(spark, base):
 
 def slow_timers(spark, base):
     """Timers whose p99 exceeds 0.1 s at the end of the day."""
-    return rollups.slow_timers(_clean(spark, base))
+    return rollups.slow_timers(_landed(spark, base))
 
 
 def silent_series(spark, base):
@@ -340,7 +348,7 @@ def drop_empty_gauges(spark, base):
 
 def rate_history(spark, base):
     """Moving rates of every meter and timer at every minute of the day."""
-    h = history.rated_sampled_history(_clean(spark, base), _minute_ticks(), kinds=("meter", "timer"))
+    h = history.rated_sampled_history(_landed(spark, base), _minute_ticks(), kinds=("meter", "timer"))
     return h.select("source", "name", "kind", F.timestamp_micros("_tick").alias("tick"),
                     "count", "mean_rate", "m1", "m5", "m15")
 
@@ -348,7 +356,7 @@ def rate_history(spark, base):
 def quantile_history(spark, base):
     """Reservoir distribution of every histogram and timer every five minutes."""
     ticks = history.Ticks(history.DAY_START, history.DAY_END, 300)
-    h = history.rated_sampled_history(_clean(spark, base), ticks, kinds=("histogram", "timer"))
+    h = history.rated_sampled_history(_landed(spark, base), ticks, kinds=("histogram", "timer"))
     return h.select("source", "name", "kind", F.timestamp_micros("_tick").alias("tick"), "count",
                     *history.DISTRIBUTION_FIELDS)
 
@@ -357,7 +365,7 @@ def periodic_snapshots(spark, base):
     """The snapshots table at every minute of the day, written partitioned by
     tick hour and read back."""
     path = work_path(spark, "snapshot-history")
-    snaps = history.periodic_snapshots(_clean(spark, base), _minute_ticks())
+    snaps = history.periodic_snapshots(_landed(spark, base), _minute_ticks())
     reports.write_history(snaps, path, ts_col="report_ts", by=("hour",))
     return spark.read.parquet(path).drop("tick_hour")
 
@@ -366,7 +374,7 @@ def report_history(spark, base):
     """Every process's report at every tick of its application's period over
     the day, written partitioned by tick date and hour and read back."""
     path = work_path(spark, "points-history")
-    pts_hist = reports.report_history(_clean(spark, base), read_table(spark, base, "processes"),
+    pts_hist = reports.report_history(_landed(spark, base), read_table(spark, base, "processes"),
                                       read_table(spark, base, "sink_settings"),
                                       history.DAY_START, history.DAY_END)
     reports.write_history(pts_hist, path, seconds_col="timestamp")
@@ -377,12 +385,12 @@ def report_history(spark, base):
 
 def encode_payloads(spark, base):
     """The end-of-day report of every process as one JSON array body."""
-    return payloads.encode_payloads(pts.report_points(_clean(spark, base)))
+    return payloads.encode_payloads(pts.report_points(_landed(spark, base)))
 
 
 def batch_payloads(spark, base, batch_size: int = 10):
     """The end-of-day report split into bodies of at most ten points."""
-    return payloads.encode_payloads(pts.report_points(_clean(spark, base)), batch_size)
+    return payloads.encode_payloads(pts.report_points(_landed(spark, base)), batch_size)
 
 
 def _identity_urls(spark, base, clean):
@@ -407,7 +415,7 @@ def push_payloads(spark, base):
     """Send every end-of-day body to its application's receiver and record the
     deliveries.  Here the bodies go to a spool folder under the checkpoint
     folder (a relay forwards them), since no network is assumed."""
-    clean = _clean(spark, base)
+    clean = _landed(spark, base)
     bodies = payloads.encode_payloads(pts.report_points(clean))
     bodies = join_small(bodies, _identity_urls(spark, base, clean), on="source")
     sent = publish.push_payloads(bodies, _spool(spark))
@@ -422,7 +430,7 @@ def delivery_failures(spark, base):
 def publish_report(spark, base):
     """Encode each process's application report and push it to the
     application's receiver (spooled here), recording every outcome."""
-    clean = _clean(spark, base)
+    clean = _landed(spark, base)
     procs = read_table(spark, base, "processes")
     sets = read_table(spark, base, "sink_settings")
     resolved = resolve_settings(sets)
@@ -441,7 +449,7 @@ def publish_report(spark, base):
 
 def histogram_full_quantiles(spark, base):
     """Exact whole-history distribution of every histogram and timer."""
-    return quantiles.histogram_full_quantiles(_clean(spark, base))
+    return quantiles.histogram_full_quantiles(_landed(spark, base))
 
 
 def approx_quantiles(spark, base):
