@@ -57,6 +57,17 @@ def test_periodic_snapshot_equals_direct_snapshot(spark, tick_minutes):
     assert_same_rows(at, direct)
 
 
+@pytest.mark.parametrize("tick_minutes", [9, 10, 11, 95, 239])
+def test_segmented_history_equals_direct_snapshot(spark, tick_minutes):
+    """Ten-minute segments: every tick still equals a direct snapshot, so the
+    carried counts, rate accumulators and reservoir samples are exact."""
+    df = frame(spark, _hand_rows())
+    hist = history.periodic_snapshots(df, MINUTES, last_n=64, segment_seconds=600)
+    at = hist.where(F.col("report_ts") == micros_lit(iso(tick_minutes * 60))).toPandas()
+    direct = stats.series_snapshots(df, iso(tick_minutes * 60), last_n=64).toPandas()
+    assert_same_rows(at, direct)
+
+
 def test_report_history_last_tick_equals_app_report(spark, sf0001):
     clean = obs_src.read_clean(spark, sf0001)
     procs, sets = read_table(spark, sf0001, "processes"), read_table(spark, sf0001, "sink_settings")
