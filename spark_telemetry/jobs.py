@@ -20,7 +20,7 @@ from spark_telemetry.functions import transport
 from spark_telemetry.operators import history, payloads, quantiles, receiver, stats
 from spark_telemetry.operators.common import join_small
 from spark_telemetry.plans import publish, quality, reports, rollups
-from spark_telemetry.schemas import POINT_COLUMNS
+from spark_telemetry.schemas import POINT_COLUMNS, POINTS
 from spark_telemetry.session import work_path
 from spark_telemetry.streaming import flush, landing
 from spark_telemetry.sources import bodies as bodies_src
@@ -237,14 +237,27 @@ def name_collisions(spark, base):
 # --- application reports -----------------------------------------------------
 
 def resolve_sink_settings(spark, base):
-    """Each application's effective and checked sink options."""
-    return resolve_settings(read_table(spark, base, "sink_settings"))
+    """Each application's effective and checked sink options, written as a
+    table (with the invalid applications and their failed check beside it)
+    and read back."""
+    root = work_path(spark, "sink-settings")
+    resolved = resolve_settings(read_table(spark, base, "sink_settings"))
+    resolved.write.mode("overwrite").parquet(f"{root}/resolved")
+    written = spark.read.parquet(f"{root}/resolved")
+    written.where(~F.col("valid")).select("app_key", "error").write.mode("overwrite").parquet(f"{root}/invalid")
+    return written
 
 
 def app_report(spark, base):
-    """Each process's end-of-day report with its application's sink options."""
-    return reports.app_report(_landed(spark, base), read_table(spark, base, "processes"),
-                              read_table(spark, base, "sink_settings"))
+    """Each process's end-of-day report with its application's sink options,
+    written as a points table partitioned by report time and read back; the
+    applications skipped for invalid options are written beside it."""
+    root = work_path(spark, "app-report")
+    sets = read_table(spark, base, "sink_settings")
+    points = reports.app_report(_landed(spark, base), read_table(spark, base, "processes"), sets)
+    reports.write_points(points, f"{root}/points")
+    reports.skipped_applications(sets).write.mode("overwrite").parquet(f"{root}/skipped")
+    return spark.read.schema(POINTS).parquet(f"{root}/points").select(*POINT_COLUMNS)
 
 
 def app_settings_report(spark, base):
@@ -301,8 +314,13 @@ def _points(spark, base):
 
 
 def decode_bodies(spark, base):
-    """Typed points of every first-copy body; malformed input is quarantined."""
-    return _points(spark, base)
+    """Typed points of every first-copy body, written as a table with the
+    malformed bodies and invalid points quarantined beside it, and read back."""
+    root = work_path(spark, "decoded-bodies")
+    decoded = bodies_src.decode_bodies(read_table(spark, base, "pushed_bodies"))
+    for name, df in decoded.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+    return spark.read.parquet(f"{root}/points").select(*bodies_src.POINT_OUTPUT)
 
 
 def resent_bodies(spark, base):
