@@ -12,6 +12,7 @@ from spark_telemetry.functions.transport import SpoolTransport
 from spark_telemetry.operators import history, points, quantiles, stats
 from spark_telemetry.plans import publish, reports
 from spark_telemetry.sources import observations as obs_src
+from spark_telemetry.sources.settings import resolve_sink_settings
 from spark_telemetry.sources.tables import read_table
 from spark_telemetry.operators.payloads import encode_payloads
 from tests.compare import assert_same_rows, with_parsed_json
@@ -136,3 +137,17 @@ def test_deliveries_record_every_outcome(spark, tmp_path):
     assert failures["p:3"][0] is None and "refused" in failures["p:3"][1]
     spooled = publish.push_payloads(bodies, SpoolTransport(str(tmp_path / "out"))).collect()
     assert {r["status"] for r in spooled} == {200} and len(list((tmp_path / "out").iterdir())) == 4
+
+
+def test_report_history_ticks_follow_application_period(spark, sf0001):
+    clean = obs_src.read_clean(spark, sf0001)
+    procs, sets = read_table(spark, sf0001, "processes"), read_table(spark, sf0001, "sink_settings")
+    naming = reports.source_naming(clean, procs, resolve_sink_settings(sets))
+    periods = {r["source"]: r["period_seconds"] for r in naming.collect()}
+    hist = reports.report_history(clean, procs, sets, "2026-11-02T00:00:00Z", "2026-11-03T00:00:00Z")
+    ticks = hist.groupBy("source").agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).collect()
+    assert ticks
+    for r in ticks:
+        p = periods[r["source"]]
+        assert (r["hi"] - 1793577600) % p == 0 and (r["lo"] - 1793577600) % p == 0
+        assert r["hi"] <= 1793664000 < r["hi"] + p
