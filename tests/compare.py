@@ -15,6 +15,8 @@ def _norm_value(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return None
+        if math.isinf(v):
+            return v
         if v == 0:
             return 0.0
         if v.is_integer() and abs(v) < 2 ** 53:
