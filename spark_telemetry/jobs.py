@@ -97,39 +97,39 @@ def kind_conflicts(spark, base):
 
 # --- statistics --------------------------------------------------------------
 
-def series_snapshots(spark, base):
+def series_snapshots(spark, base, report_time=DEFAULT_REPORT_TIME):
     """One snapshot per series at the end of the day."""
-    return stats.series_snapshots(_landed(spark, base), DEFAULT_REPORT_TIME)
+    return stats.series_snapshots(_landed(spark, base), report_time)
 
 
-def gauge_latest(spark, base):
+def gauge_latest(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each gauge's latest value at the end of the day."""
-    return stats.gauge_latest(_clean(spark, base))
+    return stats.gauge_latest(_clean(spark, base), report_time)
 
 
-def counter_totals(spark, base):
+def counter_totals(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each counter's lifetime total at the end of the day."""
-    return stats.counter_totals(_clean(spark, base))
+    return stats.counter_totals(_clean(spark, base), report_time)
 
 
-def histogram_summary(spark, base):
+def histogram_summary(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each histogram's count and distribution of its latest 1028 samples."""
-    return stats.histogram_summary(_landed(spark, base))
+    return stats.histogram_summary(_landed(spark, base), report_time)
 
 
-def meter_summary(spark, base):
+def meter_summary(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each meter's mark count and mean rate."""
-    return stats.meter_summary(_clean(spark, base))
+    return stats.meter_summary(_clean(spark, base), report_time)
 
 
-def moving_rates(spark, base):
+def moving_rates(spark, base, report_time=DEFAULT_REPORT_TIME):
     """One, five and fifteen minute rates of meters and timers."""
-    return stats.moving_rates(_clean(spark, base))
+    return stats.moving_rates(_clean(spark, base), report_time)
 
 
-def timer_summary(spark, base):
+def timer_summary(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each timer's count, rates and duration distribution in seconds."""
-    return stats.timer_summary(_landed(spark, base))
+    return stats.timer_summary(_landed(spark, base), report_time)
 
 
 def convert_rates(spark, base):
@@ -172,22 +172,22 @@ def derive_endpoint(spark, base, prefix: str = ""):
 
 # --- points ------------------------------------------------------------------
 
-def full_report(spark, base):
+def full_report(spark, base, report_time=DEFAULT_REPORT_TIME):
     """All points of every series at the end of the day."""
-    return pts.report_points(_landed(spark, base), DEFAULT_REPORT_TIME)
+    return pts.report_points(_landed(spark, base), report_time)
 
 
-def gauge_points(spark, base):
+def gauge_points(spark, base, report_time=DEFAULT_REPORT_TIME):
     """One point per gauge, skipping gauges whose value is an empty array."""
     clean = _landed(spark, base)
-    return pts.report_points(clean, DEFAULT_REPORT_TIME, where=F.col("kind") == "gauge",
+    return pts.report_points(clean, report_time, where=F.col("kind") == "gauge",
                              identity=ident.source_identity(clean))
 
 
-def counter_points(spark, base, tags: str = "idc=lg"):
+def counter_points(spark, base, tags: str = "idc=lg", report_time=DEFAULT_REPORT_TIME):
     """One tagged point per counter with its lifetime total."""
     clean = _landed(spark, base)
-    return pts.report_points(clean, DEFAULT_REPORT_TIME, tags=tags, where=F.col("kind") == "counter",
+    return pts.report_points(clean, report_time, tags=tags, where=F.col("kind") == "counter",
                              identity=ident.source_identity(clean))
 
 
@@ -207,20 +207,20 @@ def stamp_points(spark, base):
                              tags="idc=lg,loc=north", tag_all=True)
 
 
-def make_points(spark, base):
+def make_points(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Counter totals as COUNTER points keyed by host."""
     totals = stats.counter_totals(_clean(spark, base))
-    seconds = to_micros(DEFAULT_REPORT_TIME) // 1_000_000
+    seconds = to_micros(report_time) // 1_000_000
     return pts.make_points(totals, endpoint=F.substring_index("source", ":", 1), metric="name",
                            timestamp=F.lit(seconds), value="count",
                            value_json=F.col("count").cast("string"), counter_type=F.lit("COUNTER"))
 
 
-def filter_metrics(spark, base):
+def filter_metrics(spark, base, report_time=DEFAULT_REPORT_TIME):
     """The full report restricted to meters and names containing '.tasks.'."""
     clean = _landed(spark, base)
     accept = (F.col("kind") == "meter") | F.col("name").contains(".tasks.")
-    return pts.report_points(clean, DEFAULT_REPORT_TIME, where=accept,
+    return pts.report_points(clean, report_time, where=accept,
                              identity=ident.source_identity(clean))
 
 
@@ -229,9 +229,9 @@ def report_size(spark, base):
     return rollups.report_size(stats.series_snapshots(_landed(spark, base)))
 
 
-def name_collisions(spark, base):
+def name_collisions(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Published names that several processes emit identically."""
-    return rollups.name_collisions(pts.report_points(_landed(spark, base)))
+    return rollups.name_collisions(pts.report_points(_landed(spark, base), report_time))
 
 
 # --- application reports -----------------------------------------------------
@@ -248,23 +248,24 @@ def resolve_sink_settings(spark, base):
     return written
 
 
-def app_report(spark, base):
+def app_report(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each process's end-of-day report with its application's sink options,
     written as a points table partitioned by report time and read back; the
     applications skipped for invalid options are written beside it."""
     root = work_path(spark, "app-report")
     sets = read_table(spark, base, "sink_settings")
-    points = reports.app_report(_landed(spark, base), read_table(spark, base, "processes"), sets)
+    points = reports.app_report(_landed(spark, base), read_table(spark, base, "processes"), sets,
+                                 report_time)
     reports.write_points(points, f"{root}/points")
     reports.skipped_applications(sets).write.mode("overwrite").parquet(f"{root}/skipped")
     return spark.read.schema(POINTS).parquet(f"{root}/points").select(*POINT_COLUMNS)
 
 
-def app_settings_report(spark, base):
+def app_settings_report(spark, base, report_time=MID_DAY):
     """The mid-day report with settings as they stood at mid-day."""
     return reports.app_report(_landed(spark, base), read_table(spark, base, "processes"),
-                              read_table(spark, base, "sink_settings"), MID_DAY,
-                              settings_as_of=MID_DAY)
+                              read_table(spark, base, "sink_settings"), report_time,
+                              settings_as_of=report_time)
 
 
 def app_counter_rollup(spark, base):
@@ -282,24 +283,24 @@ def approx_distinct_series(spark, base):
     return rollups.approx_distinct_series(_clean(spark, base), read_table(spark, base, "processes"))
 
 
-def top_meter_sources(spark, base):
+def top_meter_sources(spark, base, report_time=EVENING):
     """Ten processes with the highest summed one-minute meter rate at 18:00."""
-    return rollups.top_meter_sources(_clean(spark, base), EVENING)
+    return rollups.top_meter_sources(_clean(spark, base), report_time)
 
 
-def slow_timers(spark, base):
+def slow_timers(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Timers whose p99 exceeds 0.1 s at the end of the day."""
-    return rollups.slow_timers(_landed(spark, base))
+    return rollups.slow_timers(_landed(spark, base), report_time)
 
 
-def silent_series(spark, base):
+def silent_series(spark, base, report_time=EVENING):
     """Series of running processes silent for fifteen minutes before 18:00."""
-    return quality.silent_series(_clean(spark, base), read_table(spark, base, "processes"), EVENING)
+    return quality.silent_series(_clean(spark, base), read_table(spark, base, "processes"), report_time)
 
 
-def missing_sources(spark, base):
+def missing_sources(spark, base, report_time=EVENING):
     """Running processes that sent nothing in the fifteen minutes before 18:00."""
-    return quality.missing_sources(_clean(spark, base), read_table(spark, base, "processes"), EVENING)
+    return quality.missing_sources(_clean(spark, base), read_table(spark, base, "processes"), report_time)
 
 
 def hourly_counter_deltas(spark, base):
@@ -401,14 +402,14 @@ def report_history(spark, base):
 
 # --- payloads and delivery ---------------------------------------------------
 
-def encode_payloads(spark, base):
+def encode_payloads(spark, base, report_time=DEFAULT_REPORT_TIME):
     """The end-of-day report of every process as one JSON array body."""
-    return payloads.encode_payloads(pts.report_points(_landed(spark, base)))
+    return payloads.encode_payloads(pts.report_points(_landed(spark, base), report_time))
 
 
-def batch_payloads(spark, base, batch_size: int = 10):
+def batch_payloads(spark, base, batch_size: int = 10, report_time=DEFAULT_REPORT_TIME):
     """The end-of-day report split into bodies of at most ten points."""
-    return payloads.encode_payloads(pts.report_points(_landed(spark, base)), batch_size)
+    return payloads.encode_payloads(pts.report_points(_landed(spark, base), report_time), batch_size)
 
 
 def _identity_urls(spark, base, clean):
@@ -465,14 +466,14 @@ def publish_report(spark, base):
 
 # --- whole-history distributions ----------------------------------------------
 
-def histogram_full_quantiles(spark, base):
+def histogram_full_quantiles(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Exact whole-history distribution of every histogram and timer."""
-    return quantiles.histogram_full_quantiles(_landed(spark, base))
+    return quantiles.histogram_full_quantiles(_landed(spark, base), report_time)
 
 
-def approx_quantiles(spark, base):
+def approx_quantiles(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Sketch-based whole-history quantiles of every histogram and timer."""
-    return quantiles.approx_quantiles(_clean(spark, base))
+    return quantiles.approx_quantiles(_clean(spark, base), report_time)
 
 
 # --- streaming -----------------------------------------------------------------
@@ -497,12 +498,12 @@ def stream_decode_bodies(spark, base):
     return landing.read_decoded(spark, f"{root}/out").select(*bodies_src.POINT_OUTPUT)
 
 
-def flush_report(spark, base):
+def flush_report(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Land pending observations, then report every series at the end of the day."""
     root = work_path(spark, "flush")
     stream = landing.file_stream(spark, base, "observations", file_glob="observations.parquet")
     return flush.flush_report(stream, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint",
-                              DEFAULT_REPORT_TIME)
+                              report_time)
 
 
 def counter_resets(spark, base):
