@@ -25,6 +25,10 @@ RECOMMENDED_CONF = {
     "spark.sql.optimizer.windowGroupLimitThreshold": "4096",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.speculation": "false",
+    # Streaming de-duplication and per-series report state can hold many keys;
+    # RocksDB keeps them off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
