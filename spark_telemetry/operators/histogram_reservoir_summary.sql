@@ -15,7 +15,7 @@ sample AS (
 counts AS (SELECT source, name, count(amount) AS count FROM rows GROUP BY source, name),
 q AS (
   SELECT s.*, p.qn, p.q, p.q * (n + 1) AS pos FROM sample s,
-    (VALUES ('median', 0.5), ('p75', 0.75), ('p95', 0.95), ('p98', 0.98), ('p99', 0.99), ('p999', 0.999)) p(qn, q)),
+    (VALUES ('median', 0.5::DOUBLE), ('p75', 0.75::DOUBLE), ('p95', 0.95::DOUBLE), ('p98', 0.98::DOUBLE), ('p99', 0.99::DOUBLE), ('p999', 0.999::DOUBLE)) p(qn, q)),
 qv AS (
   SELECT source, name, qn,
     CASE WHEN pos < 1 THEN xs[1] WHEN pos >= n THEN xs[n]

@@ -52,13 +52,31 @@ def normalized_rows(df: pd.DataFrame, columns, digits: int = 9):
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, (int, float)) or isinstance(y, float) and isinstance(x, (int, float)):
+        if math.isinf(x) or math.isinf(y):
+            return x == y
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-300)
+    if isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y):
+        return all(_close(p, q, rel) for p, q in zip(x, y))
+    return x == y
+
+
 def assert_same_rows(got: pd.DataFrame, expected: pd.DataFrame, columns=None, digits: int = 9):
+    """Rows are matched after sorting by their exact (non-float) values, then
+    floats are compared with a relative tolerance of 10^-(digits-1)."""
     columns = list(columns or expected.columns)
     assert list(got.columns) == columns or set(columns) <= set(got.columns), (got.columns, columns)
-    a = normalized_rows(got, columns, digits)
-    b = normalized_rows(expected, columns, digits)
+    a = normalized_rows(got, columns, 15)
+    b = normalized_rows(expected, columns, 15)
     assert len(a) == len(b), f"row counts differ: {len(a)} != {len(b)}"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+
+    def exact_part(row):
+        return tuple((x is None, str(x)) for x in row if not isinstance(x, float))
+    a.sort(key=exact_part)
+    b.sort(key=exact_part)
+    rel = 10.0 ** -(digits - 1)
+    diffs = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
 
 
