@@ -37,9 +37,11 @@ def _raw(spark, base):
     return read_table(spark, base, "observations")
 
 
-def _clean(spark, base):
-    """Clean rows as a lazy plan: for jobs that pass over the rows once."""
-    return obs.read_clean(spark, base)
+def _clean(spark, base, columns=None):
+    """Clean rows as a lazy plan: for jobs that pass over the rows once.
+    ``columns`` names the extra columns the job needs beyond the key and
+    validity columns, so the scan reads no more."""
+    return obs.read_clean(spark, base, columns)
 
 
 def _landed(spark, base):
@@ -61,7 +63,7 @@ def load_observations(spark: SparkSession, base: str) -> DataFrame:
 
 def scan_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Counter, meter and timer updates between 06:00 and 12:00 of the day."""
-    return obs.scan_metrics(_clean(spark, base), "2026-11-02T06:00:00Z", MID_DAY,
+    return obs.scan_metrics(_clean(spark, base, ["amount"]), "2026-11-02T06:00:00Z", MID_DAY,
                             kinds=("counter", "meter", "timer"))
 
 
@@ -92,7 +94,7 @@ def busiest_series(spark, base):
 
 def kind_conflicts(spark, base):
     """Names a process reported under more than one kind."""
-    return quality.kind_conflicts(_clean(spark, base))
+    return quality.kind_conflicts(_clean(spark, base, []))
 
 
 # --- statistics --------------------------------------------------------------
@@ -104,12 +106,12 @@ def series_snapshots(spark, base, report_time=DEFAULT_REPORT_TIME):
 
 def gauge_latest(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each gauge's latest value at the end of the day."""
-    return stats.gauge_latest(_clean(spark, base), report_time)
+    return stats.gauge_latest(_clean(spark, base, ["gauge_json"]), report_time)
 
 
 def counter_totals(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each counter's lifetime total at the end of the day."""
-    return stats.counter_totals(_clean(spark, base), report_time)
+    return stats.counter_totals(_clean(spark, base, ["amount"]), report_time)
 
 
 def histogram_summary(spark, base, report_time=DEFAULT_REPORT_TIME):
@@ -119,12 +121,12 @@ def histogram_summary(spark, base, report_time=DEFAULT_REPORT_TIME):
 
 def meter_summary(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each meter's mark count and mean rate."""
-    return stats.meter_summary(_clean(spark, base), report_time)
+    return stats.meter_summary(_clean(spark, base, ["amount", "gauge_json"]), report_time)
 
 
 def moving_rates(spark, base, report_time=DEFAULT_REPORT_TIME):
     """One, five and fifteen minute rates of meters and timers."""
-    return stats.moving_rates(_clean(spark, base), report_time)
+    return stats.moving_rates(_clean(spark, base, ["amount", "gauge_json"]), report_time)
 
 
 def timer_summary(spark, base, report_time=DEFAULT_REPORT_TIME):
@@ -148,7 +150,7 @@ def convert_durations(spark, base):
 
 def source_identity(spark, base):
     """Each process's application and executor id from its first name."""
-    return ident.source_identity(_clean(spark, base))
+    return ident.source_identity(_clean(spark, base, []))
 
 
 def strip_names(spark, base):
@@ -305,7 +307,7 @@ def missing_sources(spark, base, report_time=EVENING):
 
 def hourly_counter_deltas(spark, base):
     """Net change of every counter per hour."""
-    return rollups.hourly_counter_deltas(_clean(spark, base))
+    return rollups.hourly_counter_deltas(_clean(spark, base, ["amount"]))
 
 
 # --- receiver ----------------------------------------------------------------
@@ -357,12 +359,12 @@ def _minute_ticks():
 
 def counter_history(spark, base):
     """Each counter's cumulative total at every minute of the day."""
-    return history.counter_history(_clean(spark, base), _minute_ticks())
+    return history.counter_history(_clean(spark, base, ["amount"]), _minute_ticks())
 
 
 def drop_empty_gauges(spark, base):
     """Per minute, gauges skipped from the report because their value is []."""
-    return history.empty_gauge_ticks(_clean(spark, base), _minute_ticks())
+    return history.empty_gauge_ticks(_clean(spark, base, ["gauge_json"]), _minute_ticks())
 
 
 def rate_history(spark, base):
@@ -473,7 +475,7 @@ def histogram_full_quantiles(spark, base, report_time=DEFAULT_REPORT_TIME):
 
 def approx_quantiles(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Sketch-based whole-history quantiles of every histogram and timer."""
-    return quantiles.approx_quantiles(_clean(spark, base), report_time)
+    return quantiles.approx_quantiles(_clean(spark, base, ["amount"]), report_time)
 
 
 # --- streaming -----------------------------------------------------------------

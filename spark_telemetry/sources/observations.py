@@ -59,14 +59,24 @@ def deduplicate(raw: DataFrame) -> DataFrame:
     return raw.distinct()
 
 
-def clean_rows(raw: DataFrame) -> DataFrame:
-    """Valid observations, one per obs_id, columns unchanged.
+# Columns every clean-row projection keeps: the update's id and what validity reads.
+KEY_COLUMNS = ("obs_id", "source", "name", "kind", "ts", "seq")
+
+
+def clean_rows(raw: DataFrame, columns=None) -> DataFrame:
+    """Valid observations, one per obs_id.
 
     The validity filter runs before the de-duplication shuffle so rejected rows
     never cross the network; copies of an update are identical, so a copy is
-    clean exactly when the original is.
+    clean exactly when the original is.  With ``columns``, only those columns
+    (plus ``obs_id`` and the validity columns) are read and de-duplicated,
+    which is equivalent because copies agree on every column.
     """
-    return deduplicate(raw.where(is_clean()))
+    valid = raw.where(is_clean())
+    if columns is not None:
+        keep = list(KEY_COLUMNS) + [c for c in columns if c not in KEY_COLUMNS]
+        valid = valid.select(*keep)
+    return deduplicate(valid)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
@@ -74,9 +84,10 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     return deduplicate(raw.where(~is_clean())).withColumn("reason", rejection_reason())
 
 
-def read_clean(spark: SparkSession, base: str) -> DataFrame:
-    """Clean observations from the raw table under ``base``."""
-    return clean_rows(read_table(spark, base, "observations"))
+def read_clean(spark: SparkSession, base: str, columns=None) -> DataFrame:
+    """Clean observations from the raw table under ``base``; ``columns`` limits
+    what is read to those columns plus the key and validity columns."""
+    return clean_rows(read_table(spark, base, "observations"), columns)
 
 
 def land_observations(raw: DataFrame, clean_path: str, quarantine_path: str) -> dict:
