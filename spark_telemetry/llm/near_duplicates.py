@@ -176,11 +176,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     """
     prints = materialize(docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"),
                                      simhash(F.col(text_col), shingle_words).alias("fp")))
-    roots = components(near_links(prints.select("fp").distinct(), radius))
-    rooted = (prints.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-              .withColumn("root", F.coalesce("root", "fp")))
+    distinct = materialize(prints.groupBy("fp").agg(F.min("id").alias("id")))
+    roots = components(near_links(distinct.select("fp"), radius))
+    rooted = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
+              .select("fp", "id", F.coalesce("root", "fp").alias("root")))
     names = rooted.groupBy("root").agg(F.min("id").alias("component_id"))
-    return rooted.join(names, "root").select("id", "text_hash", "fp", "root", "component_id")
+    groups = rooted.drop("id").join(names, "root")
+    return prints.join(groups, "fp").select("id", "text_hash", "fp", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, id_col: str = "doc_id",
