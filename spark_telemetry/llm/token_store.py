@@ -16,6 +16,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -31,7 +33,7 @@ from spark_telemetry.session import work_path
 #: Tokens after which a block of documents is closed; a longer document has a block of its own.
 BLOCK_TOKENS = 2_000_000
 #: Text pieces whose ids a task remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Pieces put together at a time, so that a batch of long texts needs little memory.
 PIECES_AT_ONCE = 500_000
 BLOCK_SCHEMA = ("part int, number int, first_id long, last_id long, documents array<long>, tokens long, "
@@ -61,36 +63,65 @@ class PieceEncoder:
         self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int64)
 
-    def learn(self, pieces: Iterable[str]) -> None:
+    def learn(self, pieces: list[str]) -> None:
         new = [p for p in set(pieces) if p not in self.numbers]
-        if not new:
-            return
         texts = [p[1:] if p[:1] == _FIRST else " " + p for p in new]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.uint32)])
-
-    def encode(self, text: str) -> np.ndarray:
-        pieces = (_LONE_SPACE.split(text) if _SPACE_RUN.search(text) else text.split(" ")) if text else []
-        if pieces:
-            pieces[0] = _FIRST + pieces[0]
-        parts = []
-        for at in range(0, len(pieces), PIECES_AT_ONCE):
-            some = pieces[at:at + PIECES_AT_ONCE]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+
+    def _look_up(self, pieces: list[str], ends: list[int]) -> list[np.ndarray]:
+        """The ids of all pieces, cut after each of the given numbers of pieces."""
+        try:
+            numbers = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
+        except KeyError:
             if len(self.numbers) > REMEMBERED:
                 self.forget()
-            try:
-                numbers = np.fromiter(map(self.numbers.__getitem__, some), np.int64, len(some))
-            except KeyError:
-                self.learn(some)
-                numbers = np.fromiter(map(self.numbers.__getitem__, some), np.int64, len(some))
-            lengths = self.lengths[numbers]
-            before = np.cumsum(lengths) - lengths
-            parts.append(self.ids[np.repeat(self.starts[numbers] - before, lengths) + np.arange(lengths.sum())])
-        return np.concatenate(parts) if parts else np.empty(0, np.uint32)
+            self.learn(pieces)
+            numbers = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
+        lengths = self.lengths[numbers]
+        after = np.cumsum(lengths)
+        ids = self.ids[np.repeat(self.starts[numbers] - after + lengths, lengths) + np.arange(lengths.sum())]
+        return np.split(ids, np.concatenate([[0], after])[ends])[:-1]
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of every text, in order."""
+        pieces, ends, begun = [], [], []  # begun: ids of a long text's first parts
+        for text in texts:
+            for part in _parts(text):
+                pieces += part
+                if len(pieces) > PIECES_AT_ONCE:
+                    *whole, rest = self._look_up(pieces, [*ends, len(pieces)])
+                    for ids in whole:
+                        yield np.concatenate([*begun, ids])
+                        begun = []
+                    begun.append(rest)
+                    pieces, ends = [], []
+            ends.append(len(pieces))
+        for ids in self._look_up(pieces, ends):
+            yield np.concatenate([*begun, ids])
+            begun = []
+
+
+def _parts(text: str) -> Iterator[list[str]]:
+    """The pieces of a text, about a million characters at a time."""
+    mark, at = _FIRST, 0
+    while at < len(text):
+        cut = _LONE_SPACE.search(text, at + 1_000_000) if len(text) - at > 1_000_000 else None
+        part = text[at:cut.start() if cut else None]
+        pieces = _LONE_SPACE.split(part) if _SPACE_RUN.search(part) else part.split(" ")
+        pieces[0] = mark + pieces[0]
+        yield pieces
+        mark, at = "", cut.end() if cut else len(text)
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> PieceEncoder:
+    """One per Python process: later tasks find the pieces of earlier ones."""
+    return PieceEncoder(tokenizer_file)
 
 
 def _mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -158,7 +189,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives every task one core
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id) < 2**16 else 4
         part, number, size, ids, encoded = TaskContext.get().partitionId(), 0, 0, [], []
         schema = pa.schema([("part", pa.int32()), ("number", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()),
@@ -166,9 +197,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                             ("levels", pa.binary()), ("prints", pa.binary()), ("places", pa.binary()), ("ends", pa.binary()),
                             ("width", pa.int32()), ("payload", pa.binary())])
         for batch in batches:
-            for id_, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            texts = (text.as_py() or "" for text in batch.column(1))
+            for id_, found in zip(batch.column(0).to_pylist(), encoder.encode_all(texts)):
                 ids.append(id_)
-                encoded.append(np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id)).astype(f"<u{width}"))
+                encoded.append(np.append(found, np.uint32(end_id)).astype(f"<u{width}"))
                 size += len(encoded[-1])
                 if size >= BLOCK_TOKENS:
                     yield pa.RecordBatch.from_pylist([_block(part, number, ids, encoded, width)], schema)
