@@ -55,6 +55,7 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tails = {t: self.tokenizer.encode(t, add_special_tokens=False).ids for t in ".,"}
         self.forget()
 
     def forget(self) -> None:
@@ -65,8 +66,15 @@ class PieceEncoder:
 
     def learn(self, pieces: list[str]) -> None:
         new = [p for p in set(pieces) if p not in self.numbers]
-        texts = [p[1:] if p[:1] == _FIRST else " " + p for p in new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # a stop or comma behind a letter or digit is always a token of its own
+        stems = [p[:-1] if p[-1:] in self.tails and p[-2:-1].isalnum() else p for p in new]
+        unknown = list(set(stems).difference(self.numbers))
+        texts = [p[1:] if p[:1] == _FIRST else " " + p for p in unknown]
+        ids_of = {p: e.ids for p, e in zip(unknown, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))}
+        for stem in set(stems).intersection(self.numbers):
+            n = self.numbers[stem]
+            ids_of[stem] = self.ids[self.starts[n]:self.starts[n] + self.lengths[n]].tolist()
+        found = [ids_of[s] if s is p else ids_of[s] + self.tails[p[-1]] for p, s in zip(new, stems)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
@@ -197,7 +205,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                             ("levels", pa.binary()), ("prints", pa.binary()), ("places", pa.binary()), ("ends", pa.binary()),
                             ("width", pa.int32()), ("payload", pa.binary())])
         for batch in batches:
-            texts = (text.as_py() or "" for text in batch.column(1))
+            texts = (text or "" for text in batch.column(1).to_pylist())
             for id_, found in zip(batch.column(0).to_pylist(), encoder.encode_all(texts)):
                 ids.append(id_)
                 encoded.append(np.append(found, np.uint32(end_id)).astype(f"<u{width}"))
