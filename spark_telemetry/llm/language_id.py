@@ -8,8 +8,6 @@ by backpropagation through time on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 
 #: Bytes the network reads in one go, and windows it reads side by side.
 WINDOW, SIDE_BY_SIDE = 96, 2048
-HIDDEN = 16
+HIDDEN = 12
 #: The language of a text that has no letter.
 UNDETERMINED = "und"
 
