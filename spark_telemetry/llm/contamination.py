@@ -137,7 +137,8 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [(id_, index.items[item][0], *scores) for id_, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()))
+                texts = zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()))
+                rows = [(id_, index.items[item][0], *scores) for id_, text in texts
                         for item, scores in index.search(text.as_py() or b"").items()]
                 ids, numbers, scores, shares = zip(*rows) if rows else ((), (), (), ())
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int64()),
@@ -149,16 +150,19 @@ def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
     return found
 
 
+def _is_clean(index: ItemIndex):
+    @F.arrow_udf("boolean")
+    def clean(texts: pa.Array) -> pa.Array:
+        return pa.array([not index.search(text.as_py() or b"") for text in texts.cast(pa.binary())], pa.bool_())
+
+    return clean
+
+
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.8, text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The rows whose text holds no benchmark item, columns unchanged."""
     for index in item_indexes(items, threshold, overlap, item_col, item_text_col):
-
-        @F.arrow_udf("boolean")
-        def clean(texts: pa.Array, index: ItemIndex = index) -> pa.Array:
-            return pa.array([not index.search(text.as_py() or b"") for text in texts.cast(pa.binary())], pa.bool_())
-
-        docs = docs.where(clean(F.col(text_col)))
+        docs = docs.where(_is_clean(index)(F.col(text_col)))
     return docs
 
 
