@@ -18,22 +18,31 @@ def _col(c) -> Column:
 NUMBER_TYPES = "^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 
 
+def is_json_sql(col: str) -> str:
+    """SQL text: whether ``col`` is exactly one JSON value.
+
+    The parser stops after the first value, so text behind it shows only when the
+    value stands inside an array and an object."""
+    return (f"(try_parse_json(concat('[', {col}, ']')) IS NOT NULL "
+            f"AND try_parse_json(concat('{{\"v\":', {col}, '}}')) IS NOT NULL)")
+
+
 def json_number_sql(col: str) -> str:
     """SQL text: the JSON value of ``col`` as a double when it is a finite number."""
     v = f"try_parse_json({col})"
     d = f"try_variant_get({v}, '$', 'double')"
-    return (f"CASE WHEN schema_of_variant({v}) RLIKE '{NUMBER_TYPES}' AND {d} IS NOT NULL "
+    return (f"CASE WHEN {is_json_sql(col)} AND schema_of_variant({v}) RLIKE '{NUMBER_TYPES}' AND {d} IS NOT NULL "
             f"AND NOT isnan({d}) AND abs({d}) != CAST('Infinity' AS DOUBLE) THEN {d} END")
 
 
 def json_text_sql(col: str) -> str:
     """SQL text: ``col`` unchanged when it parses as JSON, else null."""
-    return f"CASE WHEN try_parse_json({col}) IS NOT NULL THEN {col} END"
+    return f"CASE WHEN {is_json_sql(col)} THEN {col} END"
 
 
 def is_empty_array_sql(col: str) -> str:
     """SQL text: true when ``col`` parses as an empty JSON array."""
-    return f"coalesce(json_array_length({col}) = 0, false)"
+    return f"coalesce(json_array_length({col}) = 0 AND {is_json_sql(col)}, false)"
 
 
 def parsed(text) -> Column:

@@ -28,6 +28,6 @@ def tag_map(tags) -> Column:
     entries = tag_entries(tags)
     return F.map_from_entries(F.transform(
         F.filter(entries, lambda e, i: ~F.exists(
-            F.slice(entries, i + F.lit(2), F.lit(1_000_000)),
+            F.slice(entries, i + F.lit(2), F.greatest(F.size(entries), F.lit(1))),
             lambda later: later["tag_key"] == e["tag_key"])),
         lambda e: F.struct(e["tag_key"], e["tag_value"])))

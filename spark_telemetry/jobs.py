@@ -484,7 +484,7 @@ def stream_load_observations(spark, base):
     """Stream the observations table into the clean table and quarantine
     (checkpointed) and read the clean table back."""
     root = work_path(spark, "stream-landing")
-    stream = landing.file_stream(spark, base, "observations", file_glob="observations.parquet")
+    stream = landing.table_stream(spark, base, "observations")
     query = landing.stream_load_observations(stream, f"{root}/clean", f"{root}/quarantine",
                                              f"{root}/checkpoint")
     query.awaitTermination()
@@ -494,7 +494,7 @@ def stream_load_observations(spark, base):
 def stream_decode_bodies(spark, base):
     """Stream pushed bodies through the receiver ingest and read the points back."""
     root = work_path(spark, "stream-bodies")
-    stream = landing.file_stream(spark, base, "pushed_bodies", file_glob="pushed_bodies.parquet")
+    stream = landing.table_stream(spark, base, "pushed_bodies")
     query = landing.stream_decode_bodies(stream, f"{root}/out", f"{root}/checkpoint")
     query.awaitTermination()
     return landing.read_decoded(spark, f"{root}/out").select(*bodies_src.POINT_OUTPUT)
@@ -503,7 +503,7 @@ def stream_decode_bodies(spark, base):
 def flush_report(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Land pending observations, then report every series at the end of the day."""
     root = work_path(spark, "flush")
-    stream = landing.file_stream(spark, base, "observations", file_glob="observations.parquet")
+    stream = landing.table_stream(spark, base, "observations")
     return flush.flush_report(stream, f"{root}/clean", f"{root}/quarantine", f"{root}/checkpoint",
                               report_time)
 
