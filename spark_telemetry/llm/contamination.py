@@ -2,8 +2,9 @@
 
 Test items are indexed by word, scored by BM25 and scaled so that an item's own
 text scores 1.  Every passage of every text is a query.  Items that reach the
-threshold are found with block-max WAND (Ding and Suel): whole blocks of an
-index list are skipped while the best they could add stays below it.  A hit counts
+threshold are found with block-max WAND (Ding and Suel): blocks of items are skipped
+where the best that a passage's words could add stays below it (the "live blocks" of
+Dimopoulos, Nepomnyachiy and Suel), and pivots skip items in the others.  A hit counts
 if the passage also holds the item's five-word runs, both in its first half, the
 question, and in its second, the answer.
 """
@@ -14,14 +15,19 @@ import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import accumulate, chain, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Items that one index holds; a larger benchmark is searched index by index.
 ITEMS_AT_ONCE = 20_000
-BLOCK_ITEMS = 32
+BLOCK_ITEMS = 4
+#: Passages of one text whose bounds are added up together.
+PASSAGES_AT_ONCE = 1_000
 K1, B = 1.2, 0.75
 #: Lower-cases A-Z and turns ASCII punctuation into white space.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
@@ -32,85 +38,85 @@ def runs(words: list[bytes], size: int = 5) -> list[bytes]:
 
 
 class ItemIndex:
-    """Inverted index over (item id, text) with the best score of every block of each list."""
+    """Inverted index over (item id, text), its lists cut into blocks of item numbers.
+
+    Items are numbered by length, so that those of a block are alike and the best
+    score a word gives to any of them says much.  ``first`` tells where a word's
+    entries begin in ``block`` and ``best``; ``lists`` holds its (item, score) pairs by block.
+    """
 
     def __init__(self, items: list[tuple[int, str]], threshold: float = 0.7, overlap: float = 0.8):
         self.threshold, self.overlap = threshold, overlap
         split = [(i, text.encode().translate(PLAIN).split()) for i, text in items if text]
-        self.items = [(i, words) for i, words in split if words]
+        self.items = sorted(((i, words) for i, words in split if words), key=lambda item: len(item[1]))
         counts = [Counter(words) for _, words in self.items]
         seen = Counter(word for count in counts for word in count)
         mean = sum(len(words) for _, words in self.items) / max(len(self.items), 1)
-        self.lists: dict[bytes, tuple[list[int], list[float]]] = defaultdict(lambda: ([], []))
-        common = [0.0] * len(self.items)
-        for number, count in enumerate(counts):
+        self.numbers = {word: number for number, word in enumerate(seen)}
+        self.lists: list[dict[int, list[tuple[int, float]]]] = [defaultdict(list) for _ in seen]
+        for item, count in enumerate(counts):
             norm = K1 * (1 - B + B * count.total() / mean)
             scores = {w: math.log(1 + (len(counts) - seen[w] + 0.5) / (seen[w] + 0.5)) * n * (K1 + 1) / (n + norm)
                       for w, n in count.items()}
             whole = sum(scores.values())
             for word, score in scores.items():
-                self.lists[word][0].append(number)
-                self.lists[word][1].append(score / whole)
-        self.lists = dict(self.lists)
-        self.blocks = {w: [max(s[i:i + BLOCK_ITEMS]) for i in range(0, len(s), BLOCK_ITEMS)] for w, (_, s) in self.lists.items()}
-        # common words alone never reach the threshold: a passage needs one of the others
-        self.telling = set()
-        for word in sorted(self.lists, key=lambda w: (-seen[w], len(w), w)):
-            numbers, scores = self.lists[word]
-            if all(common[i] + s < threshold - 1e-9 for i, s in zip(numbers, scores)):
-                for i, s in zip(numbers, scores):
-                    common[i] += s
-            else:
-                self.telling.add(word)
+                self.lists[self.numbers[word]][item // BLOCK_ITEMS].append((item, score / whole))
+        self.first = np.cumsum([0, *map(len, self.lists)])
+        self.block = np.array([block for blocks in self.lists for block in blocks], np.int64)
+        self.best = np.array([max(score for _, score in pairs) for blocks in self.lists for pairs in blocks.values()])
         self.stride = max((len(words) for _, words in self.items), default=1)
         self.runs = [runs(words) for _, words in self.items]
 
-    def retrieve(self, words: set[bytes]) -> Iterator[tuple[int, float]]:
-        """Items (number, score) that the words of a passage bring to the threshold."""
+    def live_blocks(self, known: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(passage, block) wherever the best scores of a passage's words add up to the threshold.
+
+        ``known`` has the number of every word of a text, -1 for those of no item.
+        Passage p is two strides long and begins at stride p, so every item fits into one."""
+        words, blocks = len(self.lists), -(-len(self.items) // BLOCK_ITEMS)
+        for start in range(0, len(known), PASSAGES_AT_ONCE * self.stride):
+            part = known[start:start + (PASSAGES_AT_ONCE + 1) * self.stride]
+            at = np.flatnonzero(part >= 0)
+            here = at // self.stride
+            held = np.unique(np.concatenate([here * words + part[at], ((here - 1) * words + part[at])[here > 0]]))
+            passage, word = np.divmod(held[held < PASSAGES_AT_ONCE * words], words)
+            sizes = self.first[word + 1] - self.first[word]
+            entries = np.arange(sizes.sum()) + np.repeat(self.first[word] - np.cumsum(sizes) + sizes, sizes)
+            bounds = np.bincount(np.repeat(passage * blocks, sizes) + self.block[entries], self.best[entries])
+            for live in np.flatnonzero(bounds >= self.threshold - 1e-9).tolist():
+                yield start // self.stride + live // blocks, live % blocks
+
+    def retrieve(self, words: set[int], block: int) -> Iterator[tuple[int, float]]:
+        """Items (number, score) of a block that the words of a passage bring to the threshold."""
         enough = self.threshold - 1e-9
-        cursors = [[self.lists[w][0], self.lists[w][1], self.blocks[w], max(self.blocks[w]), 0] for w in words if w in self.lists]
+        lists = [self.lists[w][block] for w in words if block in self.lists[w]]
+        cursors = [[pairs[0][0], max(score for _, score in pairs), 0, pairs] for pairs in lists]
         while cursors:
-            cursors.sort(key=lambda c: c[0][c[4]])
-            best, pivot = 0.0, None
-            for at, cursor in enumerate(cursors):
-                best += cursor[3]
-                if best >= enough:
-                    pivot = at
-                    break
+            cursors.sort(key=itemgetter(0))
+            bounds = accumulate(cursor[1] for cursor in cursors)
+            pivot = next((cursor[0] for cursor, bound in zip(cursors, bounds) if bound >= enough), None)
             if pivot is None:
                 return
-            item = cursors[pivot][0][cursors[pivot][4]]
-            while pivot + 1 < len(cursors) and cursors[pivot + 1][0][cursors[pivot + 1][4]] == item:
+            if cursors[0][0] == pivot:
+                score = sum(pairs[at][1] for item, _, at, pairs in cursors if item == pivot)
+                if score >= enough:
+                    yield pivot, score
                 pivot += 1
-            upto, bound = cursors[pivot + 1][0][cursors[pivot + 1][4]] if pivot + 1 < len(cursors) else len(self.items), 0.0
-            for numbers, _, blocks, _, at in cursors[:pivot + 1]:
-                block = bisect_left(numbers, item, at) // BLOCK_ITEMS
-                if block < len(blocks):
-                    bound += blocks[block]
-                    upto = min(upto, numbers[min((block + 1) * BLOCK_ITEMS, len(numbers)) - 1] + 1)
-            if bound >= enough:
-                upto = item
-                if cursors[0][0][cursors[0][4]] == item:
-                    score = sum(c[1][c[4]] for c in cursors[:pivot + 1])
-                    if score >= enough:
-                        yield item, score
-                    upto = item + 1
-            for cursor in cursors[:pivot + 1]:
-                cursor[4] = bisect_left(cursor[0], max(upto, item), cursor[4])
-            cursors = [c for c in cursors if c[4] < len(c[0])]
+            for cursor in cursors:  # no item before the pivot can reach the threshold
+                if cursor[0] >= pivot:
+                    break
+                cursor[2] = bisect_left(cursor[3], (pivot,), cursor[2])
+                cursor[0] = cursor[3][cursor[2]][0] if cursor[2] < len(cursor[3]) else -1
+            cursors = [cursor for cursor in cursors if cursor[0] >= 0]
 
     def search(self, text: bytes) -> dict[int, tuple[float, float]]:
         """Verified items of one text: number -> (BM25 score, share of the item's runs)."""
         words, found = text.translate(PLAIN).split(), {}
-        if self.telling.isdisjoint(words):
-            return found
-        # passages of two strides, one stride apart: every item fits into one
-        starts = {at // self.stride * self.stride for at, word in enumerate(words) if word in self.telling}
-        for start in sorted(starts | {s - self.stride for s in starts if s}):
-            passage = words[start:start + 2 * self.stride]
-            own = None
-            for item, score in self.retrieve(set(passage)):
-                own = own or b" " + b" ".join(passage) + b" "
+        known = np.array([self.numbers.get(word, -1) for word in words], np.int64)
+        for passage, blocks in groupby(self.live_blocks(known), itemgetter(0)):
+            place = slice(passage * self.stride, (passage + 2) * self.stride)
+            own, held_words = b"", set(known[place].tolist()) - {-1}
+            for item, score in chain.from_iterable(self.retrieve(held_words, block) for _, block in blocks):
+                own = own or b" " + b" ".join(words[place]) + b" "
                 held = [b" " + run + b" " in own for run in self.runs[item]]
                 half = (len(held) + 1) // 2
                 if all(sum(part) >= self.overlap * len(part) for part in (held[:half], held[half:])):
