@@ -29,40 +29,58 @@ def paragraphs(text: Column) -> Column:
     return F.array_distinct(F.transform(F.split(text, r"(?<=[.!?])[ ]+|\n+"), lambda p: F.xxhash64(p)))
 
 
-def _on_cell(key: str, cell: str, third: int) -> str:
-    """Whether a hash falls on a cell: one of each third."""
-    return f"pmod(shiftright({key}, 10 + 17 * ({cell} div {third})), {third}) = {cell} % {third}"
+def _bound(value: str, name: str, body: str) -> str:
+    """``body`` with ``name`` standing for a value that is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _placed(key: str, check: str, third: int) -> str:
+    """A hash with its check and its cell in each third of a sketch."""
+    cells = ", ".join(f"cast(pmod(shiftright({key}, {10 + 17 * i}), {third}) as int) + {i * third} as cell{i}" for i in range(3))
+    return f"struct({key} as k, {check} as c, {cells})"
 
 
 def sketch_sql(keys: str, third: int) -> str:
     """Cells (n, k, c) of the hashes in the array ``keys``."""
-    return f"""transform(sequence(0, {3 * third - 1}), i -> aggregate(filter({keys}, x -> {_on_cell("x", "i", third)}),
-        struct(0 as n, 0L as k, 0L as c), (t, x) -> struct(t.n + 1 as n, t.k ^ x as k, t.c ^ xxhash64(x) as c)))"""
+    thirds = ", ".join(f"""transform(sequence({i * third}, {(i + 1) * third - 1}), i -> aggregate(filter(placed, x -> x.cell{i} = i),
+        struct(0 as n, 0L as k, 0L as c), (t, x) -> struct(t.n + 1 as n, t.k ^ x.k as k, t.c ^ x.c as c)))""" for i in range(3))
+    return _bound(f"transform({keys}, x -> {_placed('x', 'xxhash64(x)', third)})", "placed", f"concat({thirds})")
 
 
 def _differing_sql(one: str, two: str, third: int) -> str:
     """Differing hashes of two arrays by subtracting and peeling; null if cells remain."""
     cells = f"""zip_with({sketch_sql(one, third)}, {sketch_sql(two, third)},
         (u, v) -> struct(u.n - v.n as n, u.k ^ v.k as k, u.c ^ v.c as c))"""
-    single = "array_distinct(filter(s.cells, c -> abs(c.n) = 1 and c.c = xxhash64(c.k)))"
-    taken_out = f"""transform(s.cells, (cell, i) -> aggregate(filter(single, x -> {_on_cell("x.k", "i", third)}), cell,
-        (t, x) -> struct(t.n - x.n as n, t.k ^ x.k as k, t.c ^ x.c as c)))"""
+    single = f"""transform(array_distinct(filter(s.cells, c -> abs(c.n) = 1 and c.c = xxhash64(c.k))),
+        x -> struct(x.n as n, {_placed("x.k", "x.c", third)} as at))"""
+    taken_out = "concat(" + ", ".join(f"""transform(sequence({i * third}, {(i + 1) * third - 1}), i -> aggregate(
+        filter(single, x -> x.at.cell{i} = i), s.cells[i], (t, x) -> struct(t.n - x.n as n, t.k ^ x.at.k as k, t.c ^ x.at.c as c)))"""
+                                      for i in range(3)) + ")"
     return f"""aggregate(sequence(1, {ROUNDS}), struct({cells} as cells, 0 as found),
-        (s, r) -> if(forall(s.cells, c -> c.n = 0 and c.k = 0), s, transform(array({single}),
-            single -> struct({taken_out} as cells, s.found + size(single) as found))[0]),
+        (s, r) -> if(forall(s.cells, c -> c.n = 0 and c.k = 0), s,
+            {_bound(single, "single", f"struct({taken_out} as cells, s.found + size(single) as found)")}),
         s -> if(forall(s.cells, c -> c.n = 0 and c.k = 0), s.found, null))"""
 
 
+def _divided(one: str, two: str, parts: str, bits: int) -> str:
+    """Two arrays of hashes as an array of pairs (a, b), one for each part that a hash's bits name."""
+    return _bound(parts, "parts", f"""if(parts = 1, array(struct({one} as a, {two} as b)),
+        transform(sequence(0, parts - 1), part -> struct(filter({one}, x -> pmod(shiftright(x, {bits}), parts) = part) as a,
+            filter({two}, x -> pmod(shiftright(x, {bits}), parts) = part) as b)))""")
+
+
 def likeness(one: str, two: str) -> Column:
     """Share of paragraphs that two columns of paragraph hashes have in common, 0 to 1.
 
-    Long texts are compared part by part, a hash's last bits naming its part.  A part
+    Long texts are compared part by part, a hash's last bits naming its part; they are
+    divided in two steps, so that no text is passed over once for every part.  A part
     that no size of sketch resolves counts as wholly different."""
-    parts = f"greatest(1, cast(ceil(greatest(size({one}), size({two})) / {PART_PARAGRAPHS}) as int))"
+    larger = f"greatest(size({one}), size({two}))"
+    coarse = _divided(one, two, f"cast(ceil(sqrt({larger} / {PART_PARAGRAPHS})) as int)", 0)
+    fine = _divided("whole.a", "whole.b", f"greatest(1, cast(ceil(greatest(size(whole.a), size(whole.b)) / {PART_PARAGRAPHS}) as int))", 5)
     tries = ", ".join(_differing_sql("pair.a", "pair.b", third) for third in THIRDS)
-    differing = f"""aggregate(transform(sequence(0, {parts} - 1), part -> struct(
-            filter({one}, x -> pmod(x, {parts}) = part) as a, filter({two}, x -> pmod(x, {parts}) = part) as b)),
-        0, (sum, pair) -> sum + coalesce({tries}, size(pair.a) + size(pair.b)))"""
+    differing = f"""aggregate({coarse}, 0, (total, whole) -> total + aggregate({fine}, 0,
+        (sum, pair) -> sum + coalesce({tries}, size(pair.a) + size(pair.b))))"""
     return F.expr(f"1D - ({differing}) / (size({one}) + size({two}))")
 
 
