@@ -44,6 +44,12 @@ def _clean(spark, base, columns=None):
     return obs.read_clean(spark, base, columns)
 
 
+def _valid(spark, base, *columns):
+    """Valid rows with their repeats, for jobs whose result repeats can't change
+    (distinct names, first, latest): nothing is shuffled or copied beforehand."""
+    return _raw(spark, base).where(obs.is_clean()).select(*obs.KEY_COLUMNS, *columns)
+
+
 def _landed(spark, base):
     """Clean rows landed once under the checkpoint folder: for jobs whose
     branches pass over the rows several times, so the de-duplication shuffle
@@ -106,7 +112,7 @@ def series_snapshots(spark, base, report_time=DEFAULT_REPORT_TIME):
 
 def gauge_latest(spark, base, report_time=DEFAULT_REPORT_TIME):
     """Each gauge's latest value at the end of the day."""
-    return stats.gauge_latest(_clean(spark, base, ["gauge_json"]), report_time)
+    return stats.gauge_latest(_valid(spark, base, "gauge_json"), report_time)
 
 
 def counter_totals(spark, base, report_time=DEFAULT_REPORT_TIME):
@@ -150,24 +156,24 @@ def convert_durations(spark, base):
 
 def source_identity(spark, base):
     """Each process's application and executor id from its first name."""
-    return ident.source_identity(_clean(spark, base, []))
+    return ident.source_identity(_valid(spark, base))
 
 
 def strip_names(spark, base):
     """Every series' name with its process identity text removed."""
-    return ident.strip_names(_landed(spark, base))
+    return ident.strip_names(_valid(spark, base))
 
 
 def qualify_names(spark, base, prefix: str = "prod.etl"):
     """Published value or count name of every series under a prefix."""
-    s = ident.strip_names(_landed(spark, base))
+    s = ident.strip_names(_valid(spark, base))
     field = F.when(F.col("kind") == "gauge", F.lit("value")).otherwise(F.lit("count"))
     return s.select("source", "name", "kind", qualify(F.lit(prefix), "stripped", field).alias("metric"))
 
 
 def derive_endpoint(spark, base, prefix: str = ""):
     """Endpoint of every series: first segment of its qualified value name."""
-    s = ident.strip_names(_landed(spark, base))
+    s = ident.strip_names(_valid(spark, base))
     return s.select("source", "name", "kind",
                     endpoint_of(qualify(F.lit(prefix), "stripped", F.lit("value"))).alias("endpoint"))
 
@@ -277,12 +283,12 @@ def app_counter_rollup(spark, base):
 
 def identity_mismatch(spark, base):
     """Processes whose derived identity disagrees with the cluster manager."""
-    return rollups.identity_mismatch(_clean(spark, base), read_table(spark, base, "processes"))
+    return rollups.identity_mismatch(_valid(spark, base), read_table(spark, base, "processes"))
 
 
 def approx_distinct_series(spark, base):
     """Approximate distinct metric names per application."""
-    return rollups.approx_distinct_series(_clean(spark, base), read_table(spark, base, "processes"))
+    return rollups.approx_distinct_series(_valid(spark, base), read_table(spark, base, "processes"))
 
 
 def top_meter_sources(spark, base, report_time=EVENING):
@@ -297,12 +303,12 @@ def slow_timers(spark, base, report_time=DEFAULT_REPORT_TIME):
 
 def silent_series(spark, base, report_time=EVENING):
     """Series of running processes silent for fifteen minutes before 18:00."""
-    return quality.silent_series(_clean(spark, base), read_table(spark, base, "processes"), report_time)
+    return quality.silent_series(_valid(spark, base), read_table(spark, base, "processes"), report_time)
 
 
 def missing_sources(spark, base, report_time=EVENING):
     """Running processes that sent nothing in the fifteen minutes before 18:00."""
-    return quality.missing_sources(_clean(spark, base), read_table(spark, base, "processes"), report_time)
+    return quality.missing_sources(_valid(spark, base), read_table(spark, base, "processes"), report_time)
 
 
 def hourly_counter_deltas(spark, base):

@@ -69,6 +69,16 @@ def test_segmented_history_equals_direct_snapshot(spark, tick_minutes):
     assert_same_rows(at, direct)
 
 
+@pytest.mark.parametrize("segment_seconds", [70, 86_400])
+def test_ticks_that_cut_rate_buckets_equal_direct_snapshots(spark, segment_seconds):
+    """A seven-second period cuts five-second rate buckets, the series' first one too."""
+    df = frame(spark, [obs("p:1", "m", "meter", t, seq=i, amount=i + 2) for i, t in enumerate((5.5, 6.5, 7.5, 9, 40, 80.5))])
+    hist = history.periodic_snapshots(df, history.Ticks(iso(0), iso(140), 7), segment_seconds=segment_seconds).toPandas()
+    for tick in (7, 14, 21, 84, 140):
+        at = hist[hist["report_ts"] == pd.Timestamp(iso(tick)).tz_localize(None)]
+        assert_same_rows(at, stats.series_snapshots(df, iso(tick)).toPandas())
+
+
 def test_report_history_last_tick_equals_app_report(spark, sf0001):
     clean = obs_src.read_clean(spark, sf0001)
     procs, sets = read_table(spark, sf0001, "processes"), read_table(spark, sf0001, "sink_settings")
