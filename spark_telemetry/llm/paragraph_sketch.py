@@ -1,12 +1,13 @@
 """Document fingerprints that tell which paragraphs differ: invertible Bloom lookup sketches.
 
-A text is the set of its paragraphs' hashes; a paragraph ends at a line break or a
-sentence end.  Each hash is added to three cells of a sketch.  A cell holds how many
-hashes fell on it, their exclusive or, and that of their checks.  Subtracting two
-texts' sketches cell by cell leaves what differs, and peeling recovers it: a cell with
-a single hash gives that hash away, which is then taken out of its other cells.  If
-cells remain, the difference was too large and is tried again with larger sketches.
-Everything is built from array functions in the query plan.
+A text is the set of its paragraphs' digests; a paragraph ends at a line break or a
+sentence end.  Each digest is added to three cells of a sketch, and a cell holds the
+exclusive or of all digests that fell on it.  A digest's last bits check the others, so
+a cell with a single digest shows.  Subtracting two texts' sketches cell by cell leaves
+what differs, and peeling recovers it: a cell with a single digest gives it away, which
+is then taken out of its other cells.  If cells remain, the difference was too large and
+is tried again with larger sketches.  Everything is built from array functions in the
+query plan.
 """
 
 from __future__ import annotations
@@ -19,14 +20,25 @@ from spark_telemetry.llm.sharding import range_number
 
 #: Documents that one task lines up to find each one's successor.
 BLOCK_DOCUMENTS = 2_000
-#: Paragraphs a part of a long text's sketch should hold, and the thirds of a sketch tried in turn.
-PART_PARAGRAPHS, THIRDS = 8, (9, 24, 64)
+#: Paragraphs a part of a long text's sketch should hold.
+PART_PARAGRAPHS = 8
+#: Sketches tried in turn: cells in a third (a power of two), and where the bits of a digest that name each third's
+#: cell begin.  Each size takes other bits, so digests that share their cells in one are apart in the next.
+SIZES = ((8, (24, 34, 44)), (32, (27, 37, 47)), (64, (18, 52, 57)))
 ROUNDS = 12
+#: The last bits of a digest, which check the others.
+CHECK = 2**24 - 1
+
+
+def _check_sql(digest: str) -> str:
+    return f"xxhash64(shiftright({digest}, 24)) & {CHECK}L"
 
 
 def paragraphs(text: Column) -> Column:
-    """Distinct hashes of a text's paragraphs."""
-    return F.array_distinct(F.transform(F.split(text, r"(?<=[.!?])[ ]+|\n+"), lambda p: F.xxhash64(p)))
+    """Distinct digests of a text's paragraphs: 40 bits of a hash and 24 that check them."""
+    hashes = F.array_distinct(F.transform(F.split(text, r"(?<=[.!?])[ ]+|\n+"), lambda p: F.xxhash64(p)))
+    return F.transform(hashes, lambda h: h.bitwiseAND(F.lit(~CHECK)).bitwiseOR(
+        F.xxhash64(F.shiftright(h, 24)).bitwiseAND(F.lit(CHECK))))
 
 
 def _bound(value: str, name: str, body: str) -> str:
@@ -34,59 +46,50 @@ def _bound(value: str, name: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _placed(key: str, check: str, third: int) -> str:
-    """A hash with its check and its cell in each third of a sketch."""
-    cells = ", ".join(f"cast(pmod(shiftright({key}, {10 + 17 * i}), {third}) as int) + {i * third} as cell{i}" for i in range(3))
-    return f"struct({key} as k, {check} as c, {cells})"
-
-
-def sketch_sql(keys: str, third: int) -> str:
-    """Cells (n, k, c) of the hashes in the array ``keys``."""
-    thirds = ", ".join(f"""transform(sequence({i * third}, {(i + 1) * third - 1}), i -> aggregate(filter(placed, x -> x.cell{i} = i),
-        struct(0 as n, 0L as k, 0L as c), (t, x) -> struct(t.n + 1 as n, t.k ^ x.k as k, t.c ^ x.c as c)))""" for i in range(3))
-    return _bound(f"transform({keys}, x -> {_placed('x', 'xxhash64(x)', third)})", "placed", f"concat({thirds})")
+def _added_sql(digests: str, third: int, starts: tuple[int, ...], before: str = "0L") -> str:
+    """Cells after adding ``digests`` to what they held ``before``, which may name the third's first cell and the cell."""
+    return "concat(" + ", ".join(
+        f"""transform(sequence(0L, {(third - 1) << bits}L, {1 << bits}L), (cell, i) -> aggregate({digests},
+            {before.format(first=at * third)}, (sum, x) -> if((x & {(third - 1) << bits}L) = cell, sum ^ x, sum)))"""
+        for at, bits in enumerate(starts)) + ")"
 
 
-def _differing_sql(one: str, two: str, third: int) -> str:
-    """Differing hashes of two arrays by subtracting and peeling; null if cells remain."""
-    cells = f"""zip_with({sketch_sql(one, third)}, {sketch_sql(two, third)},
-        (u, v) -> struct(u.n - v.n as n, u.k ^ v.k as k, u.c ^ v.c as c))"""
-    single = f"""transform(array_distinct(filter(s.cells, c -> abs(c.n) = 1 and c.c = xxhash64(c.k))),
-        x -> struct(x.n as n, {_placed("x.k", "x.c", third)} as at))"""
-    taken_out = "concat(" + ", ".join(f"""transform(sequence({i * third}, {(i + 1) * third - 1}), i -> aggregate(
-        filter(single, x -> x.at.cell{i} = i), s.cells[i], (t, x) -> struct(t.n - x.n as n, t.k ^ x.at.k as k, t.c ^ x.at.c as c)))"""
-                                      for i in range(3)) + ")"
-    return f"""aggregate(sequence(1, {ROUNDS}), struct({cells} as cells, 0 as found),
-        (s, r) -> if(forall(s.cells, c -> c.n = 0 and c.k = 0), s,
-            {_bound(single, "single", f"struct({taken_out} as cells, s.found + size(single) as found)")}),
-        s -> if(forall(s.cells, c -> c.n = 0 and c.k = 0), s.found, null))"""
+def _differing_sql(one: str, two: str, third: int, starts: tuple[int, ...]) -> str:
+    """Number of differing digests of two arrays by subtracting and peeling; null if cells remain."""
+    cells = f"zip_with({_added_sql(one, third, starts)}, {_added_sql(two, third, starts)}, (u, v) -> u ^ v)"
+    single = f"array_distinct(filter(s.cells, c -> c != 0 and (c & {CHECK}L) = ({_check_sql('c')})))"
+    peeled = f"""if(size(single) = 0, struct(s.cells as cells, s.found as found, false as more),
+        struct({_added_sql("single", third, starts, "s.cells[i + {first}]")} as cells, s.found + size(single) as found, true as more))"""
+    return f"""aggregate(sequence(1, {ROUNDS}), struct({cells} as cells, 0 as found, true as more),
+        (s, r) -> if(s.more, {_bound(single, "single", peeled)}, s),
+        s -> if(forall(s.cells, c -> c = 0), s.found, null))"""
 
 
 def _divided(one: str, two: str, parts: str, bits: int) -> str:
-    """Two arrays of hashes as an array of pairs (a, b), one for each part that a hash's bits name."""
+    """Two arrays of digests as an array of pairs (a, b), one for each part that a digest's bits name."""
     return _bound(parts, "parts", f"""if(parts = 1, array(struct({one} as a, {two} as b)),
         transform(sequence(0, parts - 1), part -> struct(filter({one}, x -> pmod(shiftright(x, {bits}), parts) = part) as a,
             filter({two}, x -> pmod(shiftright(x, {bits}), parts) = part) as b)))""")
 
 
 def likeness(one: str, two: str) -> Column:
-    """Share of paragraphs that two columns of paragraph hashes have in common, 0 to 1.
+    """Share of paragraphs that two columns of paragraph digests have in common, 0 to 1.
 
-    Long texts are compared part by part, a hash's last bits naming its part; they are
+    Long texts are compared part by part, some bits of a digest naming its part; they are
     divided in two steps, so that no text is passed over once for every part.  A part
     that no size of sketch resolves counts as wholly different."""
     larger = f"greatest(size({one}), size({two}))"
     coarse = _divided(one, two, f"cast(ceil(sqrt({larger} / {PART_PARAGRAPHS})) as int)", 0)
-    fine = _divided("whole.a", "whole.b", f"greatest(1, cast(ceil(greatest(size(whole.a), size(whole.b)) / {PART_PARAGRAPHS}) as int))", 5)
-    tries = ", ".join(_differing_sql("pair.a", "pair.b", third) for third in THIRDS)
+    fine = _divided("whole.a", "whole.b", f"greatest(1, cast(ceil(greatest(size(whole.a), size(whole.b)) / {PART_PARAGRAPHS}) as int))", 12)
+    tries = ", ".join(_differing_sql("pair.a", "pair.b", *size) for size in SIZES)
     differing = f"""aggregate({coarse}, 0, (total, whole) -> total + aggregate({fine}, 0,
         (sum, pair) -> sum + coalesce({tries}, size(pair.a) + size(pair.b))))"""
     return F.expr(f"1D - ({differing}) / (size({one}) + size({two}))")
 
 
-def fingerprint(paragraph_hashes: str) -> Column:
-    """The smallest sketch of a text's paragraphs, as text."""
-    return F.expr(f"array_join(transform({sketch_sql(paragraph_hashes, 4)}, c -> lower(hex(c.k))), '-')")
+def fingerprint(paragraph_digests: str) -> Column:
+    """A small sketch of a text's paragraphs, as text."""
+    return F.expr(f"array_join(transform({_added_sql(paragraph_digests, 4, SIZES[0][1])}, c -> lower(hex(c))), '-')")
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
