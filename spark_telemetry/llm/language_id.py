@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes the network reads in one go, and windows it reads side by side.
-WINDOW, SIDE_BY_SIDE = 96, 2048
-HIDDEN = 12
+WINDOW, SIDE_BY_SIDE = 96, 512
+HIDDEN = 16
 #: The language of a text that has no letter.
 UNDETERMINED = "und"
 
@@ -42,8 +42,8 @@ class ByteNetwork:
             "bias": np.zeros(len(languages), np.float32),
         }
 
-    def _states(self, windows: np.ndarray, keep: list | None = None) -> np.ndarray:
-        """States (direction, position, window, unit) after every byte."""
+    def _states(self, windows: np.ndarray, keep: list) -> np.ndarray:
+        """States (direction, position, window, unit) after every byte; ``keep`` takes what the way back needs."""
         enter, again = self.weights["enter"], self.weights["again"]
         count, length = windows.shape
         read = np.ascontiguousarray(np.stack([windows.T, windows.T[::-1]]))
@@ -55,8 +55,7 @@ class ByteNetwork:
             gates = _sigmoid(new[..., :2 * HIDDEN] + old[..., :2 * HIDDEN])
             update, reset = gates[..., :HIDDEN], gates[..., HIDDEN:]
             candidate = np.tanh(new[..., 2 * HIDDEN:] + reset * old[..., 2 * HIDDEN:])
-            if keep is not None:
-                keep.append((state, update, reset, candidate, old[..., 2 * HIDDEN:]))
+            keep.append((state, update, reset, candidate, old[..., 2 * HIDDEN:]))
             state = candidate + update * (state - candidate)
             states[:, t] = state
         states[1] = states[1, ::-1].copy()  # both directions by position
@@ -68,6 +67,39 @@ class ByteNetwork:
         np.exp(scores - scores.max(-1, keepdims=True), out=scores)
         return scores / scores.sum(-1, keepdims=True)
 
+    def position_probabilities(self, windows: np.ndarray) -> np.ndarray:
+        """Probabilities (position, language, window), without what training keeps.
+
+        Windows come last, so every step works on whole rows of memory in place;
+        halved gate weights turn the sigmoid into a plain hyperbolic tangent.
+        """
+        halved = np.repeat(np.float32([0.5, 0.5, 1]), HIDDEN)
+        enter, again, leave = (np.ascontiguousarray(w.transpose(0, 2, 1)) for w in (
+            self.weights["enter"] * halved, self.weights["again"] * halved, self.weights["leave"]))
+        count, length = windows.shape
+        read = np.ascontiguousarray(np.stack([windows.T, windows.T[::-1]]))
+        scores = np.empty((2, length, len(self.languages), count), np.float32)
+        state = np.zeros((2, HIDDEN, count), np.float32)
+        new, old = np.empty((2, 2, 3 * HIDDEN, count), np.float32)
+        gates, candidate = new[:, :2 * HIDDEN], new[:, 2 * HIDDEN:]
+        for t in range(length):
+            for way in (0, 1):
+                np.take(enter[way], read[way, t], axis=1, out=new[way], mode="clip")
+            np.matmul(again, state, out=old)
+            gates += old[:, :2 * HIDDEN]
+            np.tanh(gates, out=gates)
+            gates *= 0.5
+            gates += 0.5
+            candidate += old[:, 2 * HIDDEN:] * gates[:, HIDDEN:]
+            np.tanh(candidate, out=candidate)
+            state -= candidate
+            state *= gates[:, :HIDDEN]
+            state += candidate
+            np.matmul(leave, state, out=scores[:, t])
+        found = scores[0] + scores[1, ::-1] + self.weights["bias"][:, None]
+        np.exp(found - found.max(1, keepdims=True), out=found)
+        return found / found.sum(1, keepdims=True)
+
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss over all labelled positions and its gradient by every weight."""
         keep: list = []
@@ -124,7 +156,7 @@ class ByteNetwork:
         for at in range(0, len(windows), SIDE_BY_SIDE):
             some = windows[at:at + SIDE_BY_SIDE]
             some = some[:, :int((some > 0).any(0).sum())]
-            sums[at:at + len(some)] = (self._probabilities(self._states(some)) * (some.T > 0)[..., None]).sum(0)
+            sums[at:at + len(some)] = (self.position_probabilities(some) * (some.T > 0)[:, None]).sum(0).T
         pooled = np.add.reduceat(sums, np.minimum(np.cumsum(counts) - counts, len(windows)), axis=0) if len(texts) else sums[:0]
         pooled[counts == 0] = 0
         return pooled / np.maximum(pooled.sum(1, keepdims=True), 1e-12)
