@@ -19,7 +19,7 @@ from spark_telemetry.operators import points as pts
 from spark_telemetry.functions import transport
 from spark_telemetry.operators import history, payloads, quantiles, receiver, stats
 from spark_telemetry.operators.common import join_small
-from spark_telemetry.plans import publish, quality, reports, rollups
+from spark_telemetry.plans import health, publish, quality, reports, rollups
 from spark_telemetry.schemas import POINT_COLUMNS, POINTS
 from spark_telemetry.session import work_path
 from spark_telemetry.streaming import flush, landing
@@ -352,6 +352,23 @@ def endpoint_activity(spark, base):
     return receiver.endpoint_activity(_points(spark, base))
 
 
+def rollup_points(spark, base):
+    """Hourly average, minimum and maximum of every received series, written as a table and read back."""
+    path = work_path(spark, "hourly-points")
+    receiver.rollup_points(_points(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def delivery_latency(spark, base):
+    """Attempts, failures and response times of every receiver."""
+    return health.delivery_latency(read_table(spark, base, "deliveries"))
+
+
+def straggler_executors(spark, base):
+    """Every executor's timers against those of its application's other executors."""
+    return health.straggler_executors(_clean(spark, base, ["amount"]), read_table(spark, base, "processes"))
+
+
 def parse_tags(spark, base):
     """Tag key and value rows of every received point."""
     return receiver.parse_tags(_points(spark, base))

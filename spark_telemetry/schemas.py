@@ -43,7 +43,20 @@ PUSHED_BODIES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+SENT_REPORTS = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("receiver", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("timestamp", T.LongType()),
+    T.StructField("sent_ts", T.TimestampType()),
+    T.StructField("done_ts", T.TimestampType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("response", T.StringType()),
+    T.StructField("error", T.StringType()),
+])
+
 TABLES = {
+    "deliveries": SENT_REPORTS,
     "observations": OBSERVATIONS,
     "processes": PROCESSES,
     "sink_settings": SINK_SETTINGS,

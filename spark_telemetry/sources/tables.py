@@ -13,5 +13,5 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` (one of observations, processes, sink_settings,
-    pushed_bodies) stored as parquet under folder ``base``."""
+    pushed_bodies, deliveries) stored as parquet under folder ``base``."""
     return spark.read.schema(TABLES[name]).parquet(table_path(base, name))
