@@ -5,8 +5,9 @@ text scores 1.  Every passage of every text is a query.  Items that reach the
 threshold are found with block-max WAND (Ding and Suel): blocks of items are skipped
 where the best that a passage's words could add stays below it (the "live blocks" of
 Dimopoulos, Nepomnyachiy and Suel), and pivots skip items in the others.  A hit counts
-if the passage also holds the item's five-word runs, both in its first half, the
-question, and in its second, the answer.
+if the passage also holds the item's words, both of its first half, the question, and of
+its second, the answer: in the item's order, whatever stands between them, or in unbroken
+five-word runs, whatever their order.  A changed word so costs one word.
 """
 
 from __future__ import annotations
@@ -29,12 +30,32 @@ BLOCK_ITEMS = 4
 #: Passages of one text whose bounds are added up together.
 PASSAGES_AT_ONCE = 1_000
 K1, B = 1.2, 0.75
+#: Words of a run that counts wherever it stands.
+RUN = 5
 #: Lower-cases A-Z and turns ASCII punctuation into white space.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
-def runs(words: list[bytes], size: int = 5) -> list[bytes]:
-    return [b" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))]
+def words_in_order(words: list[bytes], passage: list[bytes]) -> int:
+    """Length of the longest common subsequence, a bit of an integer standing for each of ``words``."""
+    places: dict[bytes, int] = defaultdict(int)
+    for at, word in enumerate(words):
+        places[word] |= 1 << at
+    every = left = (1 << len(words)) - 1
+    for word in passage:
+        if word in places:
+            met = left & places[word]
+            left = (left + met | left - met) & every
+    return len(words) - left.bit_count()
+
+
+def words_in_runs(words: list[bytes], passage: bytes) -> list[bool]:
+    """Which words stand in a run of RUN words that the passage holds; fewer words are one run."""
+    held = [False] * len(words)
+    for at in range(max(1, len(words) - RUN + 1)):
+        if b" " + b" ".join(words[at:at + RUN]) + b" " in passage:
+            held[at:at + RUN] = [True] * len(words[at:at + RUN])
+    return held
 
 
 class ItemIndex:
@@ -65,7 +86,6 @@ class ItemIndex:
         self.block = np.array([block for blocks in self.lists for block in blocks], np.int64)
         self.best = np.array([max(score for _, score in pairs) for blocks in self.lists for pairs in blocks.values()])
         self.stride = max((len(words) for _, words in self.items), default=1)
-        self.runs = [runs(words) for _, words in self.items]
 
     def live_blocks(self, known: np.ndarray) -> Iterator[tuple[int, int]]:
         """(passage, block) wherever the best scores of a passage's words add up to the threshold.
@@ -108,8 +128,19 @@ class ItemIndex:
                 cursor[0] = cursor[3][cursor[2]][0] if cursor[2] < len(cursor[3]) else -1
             cursors = [cursor for cursor in cursors if cursor[0] >= 0]
 
+    def held_share(self, item: int, passage: list[bytes], joined: bytes) -> float:
+        """Share of an item's words that a passage holds; 0 if one of its halves has too few."""
+        words = self.items[item][1]
+        half, held, total = (len(words) + 1) // 2, words_in_runs(words, joined), 0
+        for part, in_runs in ((words[:half], sum(held[:half])), (words[half:], sum(held[half:]))):
+            found = in_runs if in_runs == len(part) else max(in_runs, words_in_order(part, passage))
+            if found < self.overlap * len(part):
+                return 0.0
+            total += found
+        return total / len(words)
+
     def search(self, text: bytes) -> dict[int, tuple[float, float]]:
-        """Verified items of one text: number -> (BM25 score, share of the item's runs)."""
+        """Verified items of one text: number -> (BM25 score, share of the item's words)."""
         words, found = text.translate(PLAIN).split(), {}
         known = np.array([self.numbers.get(word, -1) for word in words], np.int64)
         for passage, blocks in groupby(self.live_blocks(known), itemgetter(0)):
@@ -117,10 +148,8 @@ class ItemIndex:
             own, held_words = b"", set(known[place].tolist()) - {-1}
             for item, score in chain.from_iterable(self.retrieve(held_words, block) for _, block in blocks):
                 own = own or b" " + b" ".join(words[place]) + b" "
-                held = [b" " + run + b" " in own for run in self.runs[item]]
-                half = (len(held) + 1) // 2
-                if all(sum(part) >= self.overlap * len(part) for part in (held[:half], held[half:])):
-                    found[item] = max(found.get(item, (0.0, 0.0)), (score, sum(held) / len(held)))
+                if share := self.held_share(item, words[place], own):
+                    found[item] = max(found.get(item, (0.0, 0.0)), (score, share))
         return found
 
 

@@ -191,6 +191,19 @@ def test_contaminated_documents_are_found(spark, docs, rows):
     assert left.count() == planted.count() - len({i for i, _ in found})
 
 
+def test_items_with_a_changed_word_are_found():
+    rng = random.Random(5)
+    items = [(i, " ".join("".join(rng.choices("bcdfgklmnprst", k=5)) for _ in range(24))) for i in range(30)]
+    index = contamination.ItemIndex(items)
+    for number, (_, words) in enumerate(index.items):
+        for at in range(len(words)):
+            changed = b" ".join([b"before", *words[:at], b"changed", *words[at + 1:], b"after"])
+            assert index.search(changed)[number][1] == pytest.approx(23 / 24)
+        moved = b" ".join(words[6:12] + words[:6] + words[12:])
+        question = b" ".join(words[:12] + [b"other"] * 12)
+        assert number in index.search(moved) and not index.search(question)
+
+
 def test_languages_of_held_out_texts(docs, empty):
     network = language_id.train_network(docs.where("doc_id % 3 != 1"), texts_per_language=60)
     found = language_id.identify_language(docs.where("doc_id % 3 = 1 and doc_id < 200"), network).collect()
