@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 #: Items that one index holds; a larger benchmark is searched index by index.
 ITEMS_AT_ONCE = 20_000
@@ -36,6 +37,10 @@ RUN = 5
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    return text.translate(PLAIN).split()
+
+
 def words_in_order(words: list[bytes], passage: list[bytes]) -> int:
     """Length of the longest common subsequence, a bit of an integer standing for each of ``words``."""
     places: dict[bytes, int] = defaultdict(int)
@@ -64,20 +69,23 @@ class ItemIndex:
     Items are numbered by length, so that those of a block are alike and the best
     score a word gives to any of them says much.  ``first`` tells where a word's
     entries begin in ``block`` and ``best``; ``lists`` holds its (item, score) pairs by block.
+    If the items are part of a larger ``benchmark``, that gives its number of items, their mean
+    length and the number of items that hold each word.
     """
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float = 0.7, overlap: float = 0.8):
+    def __init__(self, items: list[tuple[int, str]], threshold: float = 0.7, overlap: float = 0.8,
+                 benchmark: tuple[int, float, dict[bytes, int]] | None = None):
         self.threshold, self.overlap = threshold, overlap
-        split = [(i, text.encode().translate(PLAIN).split()) for i, text in items if text]
+        split = [(i, plain_words(text.encode())) for i, text in items if text]
         self.items = sorted(((i, words) for i, words in split if words), key=lambda item: len(item[1]))
         counts = [Counter(words) for _, words in self.items]
-        seen = Counter(word for count in counts for word in count)
-        mean = sum(len(words) for _, words in self.items) / max(len(self.items), 1)
+        total, mean, seen = benchmark or (len(counts), sum(len(words) for _, words in self.items) / max(len(counts), 1),
+                                          Counter(word for count in counts for word in count))
         self.numbers = {word: number for number, word in enumerate(seen)}
         self.lists: list[dict[int, list[tuple[int, float]]]] = [defaultdict(list) for _ in seen]
         for item, count in enumerate(counts):
             norm = K1 * (1 - B + B * count.total() / mean)
-            scores = {w: math.log(1 + (len(counts) - seen[w] + 0.5) / (seen[w] + 0.5)) * n * (K1 + 1) / (n + norm)
+            scores = {w: math.log(1 + (total - seen[w] + 0.5) / (seen[w] + 0.5)) * n * (K1 + 1) / (n + norm)
                       for w, n in count.items()}
             whole = sum(scores.values())
             for word, score in scores.items():
@@ -141,7 +149,7 @@ class ItemIndex:
 
     def search(self, text: bytes) -> dict[int, tuple[float, float]]:
         """Verified items of one text: number -> (BM25 score, share of the item's words)."""
-        words, found = text.translate(PLAIN).split(), {}
+        words, found = plain_words(text), {}
         known = np.array([self.numbers.get(word, -1) for word in words], np.int64)
         for passage, blocks in groupby(self.live_blocks(known), itemgetter(0)):
             place = slice(passage * self.stride, (passage + 2) * self.stride)
@@ -153,12 +161,29 @@ class ItemIndex:
         return found
 
 
+@F.arrow_udf(ArrayType(BinaryType()))
+def _item_words(texts: pa.Array) -> pa.Array:
+    return pa.array([plain_words(text.as_py() or b"") for text in texts.cast(pa.binary())], pa.list_(pa.binary()))
+
+
 def item_indexes(items: DataFrame, threshold: float, overlap: float, id_col: str, text_col: str) -> Iterator[ItemIndex]:
-    """Indexes over at most about ITEMS_AT_ONCE items each."""
+    """Indexes over at most about ITEMS_AT_ONCE items each, all with the word counts of the whole benchmark."""
     parts = -(-items.count() // ITEMS_AT_ONCE)
+    if parts == 1:
+        yield ItemIndex(sorted(map(tuple, items.select(id_col, text_col).collect()), key=repr), threshold, overlap)
+    if parts < 2:
+        return
+    rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                        F.pmod(F.xxhash64(id_col, text_col), F.lit(parts)).alias("part"))
+    split = rows.withColumn("words", _item_words("text")).where(F.size("words") > 0)
+    total, mean = split.agg(F.count(F.lit(1)), F.avg(F.size("words"))).first()
+    seen = (split.select("part", F.explode(F.array_distinct("words")).alias("word"))
+            .groupBy("word").agg(F.count(F.lit(1)).alias("items"), F.collect_set("part").alias("parts")).persist())
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64(id_col, text_col), F.lit(parts)) == part).select(id_col, text_col)
-        yield ItemIndex(sorted(map(tuple, own.collect()), key=repr), threshold, overlap)
+        own = rows.where(F.col("part") == part).select("id", "text").collect()
+        counts = {bytes(r.word): r["items"] for r in seen.where(F.array_contains("parts", F.lit(part).cast("long"))).collect()}
+        yield ItemIndex(sorted(map(tuple, own), key=repr), threshold, overlap, (total, mean, counts))
+    seen.unpersist()
 
 
 def find_items(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overlap: float = 0.8, id_col: str = "doc_id",

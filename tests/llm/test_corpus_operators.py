@@ -204,6 +204,18 @@ def test_items_with_a_changed_word_are_found():
         assert number in index.search(moved) and not index.search(question)
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("bcdfgklmnprst", k=4)) for _ in range(60)]
+    items = [(i, " ".join(rng.choices(words, range(60, 0, -1), k=rng.randint(10, 30)))) for i in range(40)] + [(40, None), (41, "..")]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    texts = spark.createDataFrame([(i, text.rsplit(" ", 1)[0]) for i, text in items[:40]], "doc_id long, text string")
+    whole = {(r.id, r.item): r.score for r in contamination.find_items(texts, table).collect()}
+    monkeypatch.setattr(contamination, "ITEMS_AT_ONCE", 15)
+    parts = {(r.id, r.item): r.score for r in contamination.find_items(texts, table).collect()}
+    assert len(whole) >= 40 and parts == pytest.approx(whole)
+
+
 def test_languages_of_held_out_texts(docs, empty):
     network = language_id.train_network(docs.where("doc_id % 3 != 1"), texts_per_language=60)
     found = language_id.identify_language(docs.where("doc_id % 3 = 1 and doc_id < 200"), network).collect()
