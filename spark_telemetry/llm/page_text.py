@@ -5,13 +5,16 @@ lines; every line has the ratio of its text to its tags, link text counting as
 none.  The ratios are smoothed with a Gaussian, and lines above a threshold form
 the content region (Weninger, Hsu and Han, "CETR").  Elements whose meaning rules
 them out, such as navigation or forms, never enter it, and where a page marks its
-article, the article's own lines are the region the ratios are measured in.
+article, the article's own lines are the region the ratios are measured in.  An
+element's name, such as "sidebar", rules it out too, unless it is a wrapper around
+the article ("has-sidebar"), which shows by what it holds.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -29,6 +32,8 @@ OUTSIDE = frozenset("""aside audio button canvas datalist dialog footer form hea
 OUTSIDE_NAMES = re.compile(r"""(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|discussion|disqus|
     footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|
     sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])""", re.X)
+#: Those of them that may have more text than the article.
+LONG_NAMES = re.compile(r"(?<![a-z])(comments?|discussion|disqus|related|replies|respond)(?![a-z])")
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that a page uses to hold its article, and those whose end closes whatever is open inside.
@@ -37,21 +42,24 @@ SPREAD = 1.0
 
 
 class _Lines(HTMLParser):
-    """Collects (text, characters outside links, tags, inside the article) line by line."""
+    """Collects (pieces of text, tags, inside the article) line by line.
+
+    A piece is (text, whether it is outside links, numbers of the elements around it whose names would rule it out)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
-        self.open: list[tuple[str, bool]] = []  # element, whether it is outside the article
-        self.outside = self.links = self.articles = self.tags = self.plain = 0
-        self.text: list[str] = []
+        self.found: list[tuple[list[tuple[str, bool, tuple[int, ...]]], int, bool]] = []
+        self.open: list[tuple[str, bool, int | None]] = []  # element, whether it is outside the article, number if named so
+        self.outside = self.links = self.articles = self.tags = 0
+        self.text: list[tuple[str, bool, tuple[int, ...]]] = []
+        self.named: tuple[int, ...] = ()
+        self.long: list[bool] = []  # by number, whether the name is one of LONG_NAMES
+        self.around: dict[str, list[tuple[int, ...]]] = {tag: [] for tag in ARTICLE}
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.plain, self.tags, self.articles > 0))
-            self.tags = 0
-        self.text, self.plain = [], 0
+        if self.text:
+            self.found.append((self.text, self.tags, self.articles > 0))
+            self.text, self.tags = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -59,10 +67,17 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().replace("_", "-")
-        out = tag in OUTSIDE and not (tag == "header" and self.articles) or bool(named and tag not in ("body", "html", *ARTICLE)
-                                                                                and OUTSIDE_NAMES.search(named))
-        self.open.append((tag, out))
+        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().replace("_", "-")
+        out, number = tag in OUTSIDE and not (tag == "header" and self.articles), None
+        named = bool(names and OUTSIDE_NAMES.search(names))
+        if tag in ARTICLE:
+            if not self.outside and (tag == "main" or not named):
+                self.around[tag].append(self.named)
+        elif named and tag not in ("body", "html"):
+            number = len(self.long)
+            self.long.append(bool(LONG_NAMES.search(names)))
+            self.named += (number,)
+        self.open.append((tag, out, number))
         self.outside += out
         self.links += tag == "a"
         self.articles += tag in ARTICLE
@@ -82,17 +97,42 @@ class _Lines(HTMLParser):
         # an end tag of a phrase doesn't reach beyond the block it stands in
         if tag not in BLOCKS and any(name in BLOCKS for name, _ in self.open[at + 1:]):
             return
-        for name, out in self.open[at:]:
+        for name, out, number in self.open[at:]:
             self.outside -= out
+            self.named = self.named[:-1] if number is not None else self.named
             self.links -= name == "a"
             self.articles -= name in ARTICLE
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if not self.outside:
-            self.text.append(data)
-            if not self.links:
-                self.plain += len(data)
+            self.text.append((data, not self.links, self.named))
+
+    def wrappers(self) -> set[int]:
+        """Named elements that hold the page's article: its <main>, or as much text as the page has beside them.
+
+        Comments and the like don't count as text beside, and are wrappers only around every <article>."""
+        around, held, short = self.around["article"], Counter(), Counter()
+        for pieces, _, _ in self.found:
+            for text, plain, named in pieces:
+                if plain and (size := len(text.strip())):
+                    held.update(dict.fromkeys(named, size))
+                    if not any(self.long[n] for n in named):
+                        short.update(dict.fromkeys((-1, *named), size))
+        return {n for n, long in enumerate(self.long) if any(n in named for named in self.around["main"])
+                or (around and all(n in named for named in around) if long else True)
+                and held[n] and (held if long else short)[n] >= short[-1] - short[n]}
+
+    def lines(self, allowed: set[int]) -> list[tuple[str, int, int, bool]]:
+        """(text, characters outside links, tags, inside the article) of every line, without what names rule out."""
+        lines, tags = [], 0
+        for pieces, more, article in self.found:
+            kept = [(text, plain) for text, plain, named in pieces if allowed.issuperset(named)]
+            text, tags = " ".join("".join(text for text, _ in kept).split()), tags + more
+            if text:
+                lines.append((text, sum(len(text) for text, plain in kept if plain), tags, article))
+                tags = 0
+        return lines
 
 
 def _smoothed(ratios: list[float], spread: float) -> list[float]:
@@ -112,14 +152,15 @@ def main_text(html: str, spread: float = SPREAD) -> str:
     White space within a block becomes one space.  In a marked article every line
     belongs to the content, short ones too, unless it is links alone; elsewhere a
     line does if its smoothed ratio reaches the mean over the page's lines scaled
-    by their spread.
+    by their spread.  If names would rule out all text, they rule out none.
     """
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    marked = [line for line in parser.lines if line[3]]
-    lines = marked or parser.lines
+    found = parser.lines(parser.wrappers()) or parser.lines(set(range(len(parser.long))))
+    marked = [line for line in found if line[3]]
+    lines = marked or found
     ratios = _smoothed([plain / max(tags, 1) for _, plain, tags, _ in lines], spread)
     mean = sum(ratios) / max(len(ratios), 1)
     deviation = math.sqrt(sum((r - mean) ** 2 for r in ratios) / max(len(ratios), 1))

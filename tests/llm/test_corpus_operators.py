@@ -171,6 +171,22 @@ def test_main_text_keeps_the_article_only():
     assert page_text.main_text("") == ""
 
 
+@pytest.mark.parametrize("article", ["<main>{}</main>", "<article>{}</article>", "<div>{}</div>",
+                                     "<main><h1>Title</h1><div class='with-header'>{}</div></main>"])
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "header_share"])
+def test_names_of_wrappers_do_not_drop_the_article(article, name):
+    body = "<p>" + "Many words of the article. " * 9 + "</p><p>" + "And more of them in a second part. " * 9 + "</p>"
+    page = (f"<body><div class='cookie-notice'>Cookies</div><div class='{name}'>{article.format(body)}<div class='sidebar'><p>Beside</p></div>"
+            f"</div><div id='comments'><article class='comment'><p>{'Long comment. ' * 99}</p></article></div></body>")
+    text = page_text.main_text(page)
+    assert text.removeprefix("Title ") == " ".join(re.sub("<[^>]*>", " ", body).split())
+
+
+def test_related_articles_are_not_the_article():
+    page = "<div class='related'><article><p>Teaser</p></article></div><article><p>Body</p></article>"
+    assert page_text.main_text(page) == "Body"
+
+
 def test_licence_phrases_and_notices():
     found = license_scan.scan(b"Under the MIT-License; see GNU general public license. CC BY 4.0")
     assert found["phrases"] == [(2, "mit"), (5, "gpl"), (9, "cc-by")]
