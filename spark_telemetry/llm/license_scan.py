@@ -6,17 +6,24 @@ ending there that occurs in some template (the matching statistics).  Runs as
 long as a whole phrase name its licence.  Long runs of one template that follow
 each other in order are chained into a span, and a span that covers enough of the
 template names its licence as well, even if words were changed in between.
+
+Templates are the opening words of well-known notices and, in an automaton of their
+own, the passages of whole licence texts, so that parts of a licence are found without
+its opening.  Spans of one licence that follow each other are joined.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_telemetry.llm.licence_texts import TEXTS
+
 #: Phrases that name a licence wherever their words stand one after the other.
 PHRASES = {
     "gnu general public license": "gpl",
@@ -40,6 +47,8 @@ NOTICES = {
 WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Words a run must have to be part of a chain, words a text may put between two runs, and share of a template to cover.
 LONG_RUN, GAP, COVERED = 3, 8, 0.6
+#: Words a passage of a licence text must have to name it; shorter ones are headings.
+PASSAGE_WORDS = 8
 
 
 class SuffixAutomaton:
@@ -47,21 +56,29 @@ class SuffixAutomaton:
 
     A state stands for runs that end at the same places.  ``length`` is its
     longest run, ``shorter`` the state of the longest run that ends at more
-    places, and ``place`` one place where its runs end, as (template, words up to it).
+    places, and ``places`` the first place where its runs end in each template, as
+    words up to it by template.
     """
 
     def __init__(self, templates: list[list[bytes]]):
         self.next: list[dict[bytes, int]] = [{}]
-        self.shorter, self.length, self.place = [-1], [0], [(-1, 0)]
+        self.shorter, self.length = [-1], [0]
+        for words in templates:
+            last = 0
+            for word in words:
+                last = self._extend(last, word)
+        self.places: list[dict[int, int]] = [{} for _ in self.next]
         for number, words in enumerate(templates):
             last = 0
             for at, word in enumerate(words, 1):
-                last = self._extend(last, word, (number, at))
+                state = last = self.next[last][word]
+                while state > 0 and number not in self.places[state]:
+                    self.places[state][number] = at
+                    state = self.shorter[state]
 
-    def _state(self, length: int, place: tuple[int, int], follow: dict[bytes, int], shorter: int) -> int:
+    def _state(self, length: int, follow: dict[bytes, int], shorter: int) -> int:
         self.next.append(follow)
         self.length.append(length)
-        self.place.append(place)
         self.shorter.append(shorter)
         return len(self.next) - 1
 
@@ -70,17 +87,17 @@ class SuffixAutomaton:
         target = self.next[state][word]
         if self.length[target] == self.length[state] + 1:
             return target
-        twin = self._state(self.length[state] + 1, self.place[target], dict(self.next[target]), self.shorter[target])
+        twin = self._state(self.length[state] + 1, dict(self.next[target]), self.shorter[target])
         self.shorter[target] = twin
         while state >= 0 and self.next[state].get(word) == target:
             self.next[state][word] = twin
             state = self.shorter[state]
         return twin
 
-    def _extend(self, last: int, word: bytes, place: tuple[int, int]) -> int:
+    def _extend(self, last: int, word: bytes) -> int:
         if word in self.next[last]:  # an earlier template has this run
             return self._split(last, word)
-        new, state = self._state(self.length[last] + 1, place, {}, 0), last
+        new, state = self._state(self.length[last] + 1, {}, 0), last
         while state >= 0 and word not in self.next[state]:
             self.next[state][word] = new
             state = self.shorter[state]
@@ -102,11 +119,20 @@ class SuffixAutomaton:
         return state
 
 
-@lru_cache(maxsize=1)
-def _licences() -> tuple[SuffixAutomaton, dict[int, list[tuple[int, str]]], list[tuple[str, int]]]:
+Templates = tuple[SuffixAutomaton, dict[int, list[tuple[int, str]]], list[tuple[str, int]]]
+
+
+@lru_cache(maxsize=4)
+def _licences(texts: tuple[tuple[str, str], ...]) -> tuple[Templates, Templates]:
+    """Templates of the notices and phrases, and of the passages of whole texts, given as (label, text)."""
+    passages = [(label, WORDS.findall(passage.encode().lower())) for label, text in texts for passage in re.split(r"\n\s*\n", text)]
+    return (_templates([(label, text.encode().split()) for text, label in NOTICES.items()],
+                       [(label, text.encode().split()) for text, label in PHRASES.items()]),
+            _templates([(label, words) for label, words in passages if len(words) >= PASSAGE_WORDS], []))
+
+
+def _templates(notices: list[tuple[str, list[bytes]]], phrases: list[tuple[str, list[bytes]]]) -> Templates:
     """The automaton, the phrases that end in each of its states, and the notices with their lengths."""
-    notices = [(label, text.encode().split()) for text, label in NOTICES.items()]
-    phrases = [(label, text.encode().split()) for text, label in PHRASES.items()]
     automaton = SuffixAutomaton([words for _, words in notices + phrases])
     ends = {automaton.find(words): (len(words), label) for label, words in phrases}
     phrases_at = {}
@@ -121,14 +147,37 @@ def _licences() -> tuple[SuffixAutomaton, dict[int, list[tuple[int, str]]], list
     return automaton, phrases_at, [(label, len(words)) for label, words in notices]
 
 
-def scan(text: bytes) -> dict:
-    """Licence phrases and notices of one text.
+def _joined(spans: list[tuple[int, int, str, int, int]]) -> list[tuple[int, int, str, float]]:
+    """Spans (first word, last word, label, words covered, words of the template) joined by label where they follow
+    each other, without those inside a longer span of another label; the last two become a share."""
+    joined: list[list] = []
+    last: dict[str, list] = {}
+    for first, end, label, covered, size in sorted(spans):
+        span = last.get(label)
+        if span and first - span[1] <= GAP + 1:
+            if end > span[1]:
+                span[1], span[3], span[4] = end, span[3] + covered, span[4] + size
+        else:
+            last[label] = span = [first, end, label, covered, size]
+            joined.append(span)
+    return [(a, b, label, min(1.0, covered / size)) for a, b, label, covered, size in joined
+            if not any(c <= a and b <= d and d - c > b - a for c, d, *_ in joined)]
+
+
+def scan(text: bytes, texts: tuple[tuple[str, str], ...] = tuple(TEXTS.items())) -> dict:
+    """Licence phrases and notices of one text; ``texts`` are whole licences as (label, text).
 
     Returns the number of words, ``phrases`` as (first word, label) and
     ``notices`` as (first word, last word, label, covered share)."""
-    automaton, phrases_at, notices = _licences()
-    known = automaton.next[0]
     words = WORDS.findall(text.lower())
+    found = [_matches(words, *templates) for templates in _licences(texts)]
+    return {"words": len(words), "phrases": found[0][0], "notices": _joined(found[0][1] + found[1][1])}
+
+
+def _matches(words: list[bytes], automaton: SuffixAutomaton, phrases_at: dict[int, list[tuple[int, str]]],
+             notices: list[tuple[str, int]]) -> tuple[list[tuple[int, str]], list[tuple[int, int, str, int, int]]]:
+    """Phrases and spans of one automaton's templates."""
+    known = automaton.next[0]
     phrases, runs, chains = [], [], {}
     state = length = 0
     for at, word in enumerate(words):
@@ -148,24 +197,24 @@ def scan(text: bytes) -> dict:
         runs.append((len(words) - length, length, state))
     found = []
     for start, size, ended in runs:
-        number, upto = automaton.place[ended]
-        if number >= len(notices):
-            continue
-        chain = chains.get(number)
-        if chain and start - chain["end"] <= GAP and upto - size >= chain["upto"] - LONG_RUN:
-            fresh = min(size, upto - chain["upto"])
-            chain.update(end=start + size, upto=max(upto, chain["upto"]), covered=chain["covered"] + max(fresh, 0))
-        else:
-            chain = chains[number] = {"start": start, "end": start + size, "upto": upto, "covered": size, "number": number}
-            found.append(chain)
-    spans = [(c["start"], c["end"] - 1, notices[c["number"]][0], min(1.0, c["covered"] / notices[c["number"]][1]))
-             for c in found if c["covered"] >= COVERED * notices[c["number"]][1]]
-    return {"words": len(words), "phrases": phrases, "notices": spans}
-
-
-def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
+        for number, upto in automaton.places[ended].items():
+            if number >= len(notices):
+                continue
+            chain = chains.get(number)
+            if chain and start - chain["end"] <= GAP and upto - size >= chain["upto"] - LONG_RUN:
+                fresh = min(size, upto - chain["upto"])
+                chain.update(end=start + size, upto=max(upto, chain["upto"]), covered=chain["covered"] + max(fresh, 0))
+            elif not chain or start - chain["end"] > GAP or size >= chain["covered"]:  # a short run out of order is passed over
+                chain = chains[number] = {"start": start, "end": start + size, "upto": upto, "covered": size, "number": number}
+                found.append(chain)
+    return phrases, [(c["start"], c["end"] - 1, notices[c["number"]][0], c["covered"], notices[c["number"]][1])
+                     for c in found if c["covered"] >= COVERED * notices[c["number"]][1]]
+
+
+def scan_licences(docs: DataFrame, text_col: str = "text", texts: Mapping[str, str] = TEXTS) -> DataFrame:
     """Every row as (doc, n_words, phrases, notices).
 
+    ``texts`` are whole licence texts by label, their passages parted by empty lines.
     ``doc`` is the whole input row, whatever its columns are named.  A-Z are
     lower-cased; words are runs of letters a-z, digits and characters beyond
     ASCII.  A null text has no words.
@@ -175,9 +224,11 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     phrase = pa.struct([("first_word", pa.int64()), ("label", pa.string())])
     notice = pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()), ("label", pa.string()), ("covered", pa.float64())])
 
+    licences = tuple(texts.items())
+
     @F.arrow_udf(found)
     def find(texts: pa.Array) -> pa.Array:
-        scanned = [scan(text.as_py() or b"") for text in texts.cast(pa.binary())]
+        scanned = [scan(text.as_py() or b"", licences) for text in texts.cast(pa.binary())]
         return pa.StructArray.from_arrays([
             pa.array([s["words"] for s in scanned], pa.int64()),
             pa.array([[dict(zip(("first_word", "label"), p)) for p in s["phrases"]] for s in scanned], pa.list_(phrase)),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spark_telemetry.llm import (contamination, language_id, lattice_scoring, license_scan, near_duplicates, page_text,
                                  paragraph_sketch, sharding, source_mixing, token_store)
+from spark_telemetry.llm.licence_texts import TEXTS
 from spark_telemetry.session import work_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -196,6 +197,22 @@ def test_licence_phrases_and_notices():
     assert license_scan.scan(b"")["words"] == 0
 
 
+@pytest.mark.parametrize("label", sorted(TEXTS))
+def test_whole_licences_are_found_with_and_without_their_opening(label):
+    whole = TEXTS[label].strip()
+    for text in (whole, whole.split("\n\n", 1)[1]):
+        words = len(license_scan.WORDS.findall(text.encode().lower()))
+        found = license_scan.scan(f"Some words before. {text} And after.".encode())["notices"]
+        assert found == [(3, words + 2, label, 1.0)]
+
+
+def test_given_licence_texts_are_found(spark):
+    own = {"own-text": "You may read this made up text aloud on every second Sunday of the month."}
+    docs = spark.createDataFrame([("x " + own["own-text"],), (None,)], "text string")
+    found = license_scan.scan_licences(docs, texts=own).collect()
+    assert [[n.label for n in r.notices] for r in found] == [["own-text"], []]
+
+
 def test_contaminated_documents_are_found(spark, docs, rows):
     items = [(1, rows[11][1]), (2, "rusemi norumi tokase mitoru senoka"), (3, None), (4, "..")]
     table = spark.createDataFrame(items, "item_id long, text string")
