@@ -25,7 +25,6 @@ from spark_telemetry.session import work_path
 from spark_telemetry.streaming import flush, landing
 from spark_telemetry.sources import bodies as bodies_src
 from spark_telemetry.sources import observations as obs
-from spark_telemetry.sources.settings import DEFAULTS as settings_defaults
 from spark_telemetry.sources.settings import resolve_sink_settings as resolve_settings
 from spark_telemetry.sources.tables import read_table
 
@@ -437,56 +436,36 @@ def batch_payloads(spark, base, batch_size: int = 10, report_time=DEFAULT_REPORT
     return payloads.encode_payloads(pts.report_points(_landed(spark, base), report_time), batch_size)
 
 
-def _identity_urls(spark, base, clean):
+def _identity_urls(spark, base):
     """Receiver URL per source, from the application its names identify; the
     defaults apply without a known application, and sources of applications
     with invalid options are dropped (their sink never starts)."""
     resolved = resolve_settings(read_table(spark, base, "sink_settings"))
-    ids = ident.source_identity(clean).select("source", F.col("app_id").alias("app_key"))
-    joined = join_small(ids, resolved.select("app_key", "host", "port", "valid"), on="app_key", how="left")
-    default = transport.receiver_url(settings_defaults["host"], int(settings_defaults["port"]))
-    url = F.when(F.col("valid").isNull(), F.lit(default)).otherwise(
-        F.concat(F.lit("http://"), F.col("host"), F.lit(":"), F.col("port").cast("string"),
-                 F.lit(transport.PUSH_PATH)))
-    return joined.where(F.coalesce(F.col("valid"), F.lit(True))).select("source", url.alias("url"))
-
-
-def _spool(spark):
-    return transport.SpoolTransport(work_path(spark, "outbox"))
+    ids = ident.source_identity(_valid(spark, base)).select("source", F.col("app_id").alias("app_key"))
+    return reports.with_options(ids, reports.process_options(ids, resolved)).select("source", "url")
 
 
 def push_payloads(spark, base):
     """Send every end-of-day body to its application's receiver and record the
-    deliveries.  Here the bodies go to a spool folder under the checkpoint
-    folder (a relay forwards them), since no network is assumed."""
-    clean = _landed(spark, base)
-    bodies = payloads.encode_payloads(pts.report_points(clean))
-    bodies = join_small(bodies, _identity_urls(spark, base, clean), on="source")
-    sent = publish.push_payloads(bodies, _spool(spark))
-    return publish.record_deliveries(sent, work_path(spark, "deliveries"))
+    deliveries.  No network is assumed here: the bodies stay in the outbox table
+    for a relay to forward."""
+    bodies = payloads.encode_payloads(pts.report_points(_landed(spark, base)))
+    bodies = join_small(bodies, _identity_urls(spark, base), on="source")
+    return publish.deliver(bodies, work_path(spark, "push"), transport.LeftForRelay())
 
 
 def delivery_failures(spark, base):
-    """Deliveries of the end-of-day push whose status was not 200 or that raised."""
-    return publish.delivery_failures(push_payloads(spark, base))
+    """Recorded deliveries whose status was not 200 or that raised; nothing is sent."""
+    return publish.delivery_failures(read_table(spark, base, "deliveries"))
 
 
 def publish_report(spark, base):
     """Encode each process's application report and push it to the
-    application's receiver (spooled here), recording every outcome."""
-    clean = _landed(spark, base)
-    procs = read_table(spark, base, "processes")
-    sets = read_table(spark, base, "sink_settings")
-    resolved = resolve_settings(sets)
-    points = reports.app_report(clean, procs, sets)
-    naming = reports.source_naming(clean, procs, resolved)
-    default = transport.receiver_url(settings_defaults["host"], int(settings_defaults["port"]))
-    urls = (naming.select("source", "app_key")
-            .join(publish.receivers(resolved), on="app_key", how="left")
-            .select("source", F.coalesce("url", F.lit(default)).alias("url")))
-    bodies = join_small(payloads.encode_payloads(points), urls, on="source")
-    sent = publish.push_payloads(bodies, _spool(spark))
-    return publish.record_deliveries(sent, work_path(spark, "deliveries"))
+    application's receiver (left for a relay here), recording every outcome."""
+    procs, sets = read_table(spark, base, "processes"), read_table(spark, base, "sink_settings")
+    points = reports.app_report(_landed(spark, base), procs, sets)
+    bodies = reports.with_options(payloads.encode_payloads(points), reports.process_options(procs, resolve_settings(sets)))
+    return publish.deliver(bodies, work_path(spark, "publish"), transport.LeftForRelay())
 
 
 # --- whole-history distributions ----------------------------------------------

@@ -62,8 +62,8 @@ def flatten(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(*keep, F.inline(F.expr(_fields_sql())))
 
 
-def name_points(flat: DataFrame, report_time=None, tag_all: bool = False) -> DataFrame:
-    """Name, stamp and tag flattened statistics.
+def name_points(flat: DataFrame, report_time=None, tag_all: bool = False, keep=()) -> DataFrame:
+    """Name, stamp and tag flattened statistics; columns in ``keep`` stay beside the points.
 
     ``flat`` carries per row ``source, kind, stripped, field, value, value_json``
     and the naming columns ``prefix``, ``tags`` and ``step``.  Without a
@@ -82,7 +82,7 @@ def name_points(flat: DataFrame, report_time=None, tag_all: bool = False) -> Dat
         F.col("step").cast("int").alias("step"),
         "value", "value_json",
         F.lit("GAUGE").alias("counterType"),
-        F.when(tagged, F.coalesce(F.col("tags"), F.lit(""))).otherwise(F.lit("")).alias("tags"))
+        F.when(tagged, F.coalesce(F.col("tags"), F.lit(""))).otherwise(F.lit("")).alias("tags"), *keep)
 
 
 def convert_units(snapshots: DataFrame, rate_unit: str = "SECONDS",

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spark_telemetry.functions.times import micros_lit
-from spark_telemetry.functions.transport import SpoolTransport
+from spark_telemetry.functions.transport import LeftForRelay
 from spark_telemetry.operators import history, points, quantiles, stats
 from spark_telemetry.plans import publish, reports
 from spark_telemetry.sources import observations as obs_src
@@ -145,8 +145,10 @@ def test_deliveries_record_every_outcome(spark, tmp_path):
     assert sent.count() == 4
     assert set(failures) == {"p:1", "p:2", "p:3"}
     assert failures["p:3"][0] is None and "refused" in failures["p:3"][1]
-    spooled = publish.push_payloads(bodies, SpoolTransport(str(tmp_path / "out"))).collect()
-    assert {r["status"] for r in spooled} == {200} and len(list((tmp_path / "out").iterdir())) == 4
+    left = publish.deliver(bodies, str(tmp_path / "out"), LeftForRelay()).collect()
+    assert {r["status"] for r in left} == {200} and len(left) == 4
+    outbox = spark.read.parquet(str(tmp_path / "out" / "outbox"))
+    assert sorted((r.url, r.body) for r in outbox.collect()) == sorted((r.url, r.body) for r in bodies.collect())
 
 
 def test_report_history_ticks_follow_application_period(spark, sf0001):
