@@ -96,6 +96,9 @@ PAYLOADS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Bodies waiting to be sent, each with its receiver.
+OUTBOX = T.StructType([*PAYLOADS.fields, T.StructField("url", T.StringType())])
+
 DELIVERIES = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("timestamp", T.LongType()),

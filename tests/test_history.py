@@ -147,7 +147,7 @@ def test_deliveries_record_every_outcome(spark, tmp_path):
     assert failures["p:3"][0] is None and "refused" in failures["p:3"][1]
     left = publish.deliver(bodies, str(tmp_path / "out"), LeftForRelay()).collect()
     assert {r["status"] for r in left} == {200} and len(left) == 4
-    outbox = spark.read.parquet(str(tmp_path / "out" / "outbox"))
+    outbox = spark.read.json(str(tmp_path / "out" / "outbox"))
     assert sorted((r.url, r.body) for r in outbox.collect()) == sorted((r.url, r.body) for r in bodies.collect())
 
 
