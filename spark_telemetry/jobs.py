@@ -19,7 +19,7 @@ from spark_telemetry.operators import points as pts
 from spark_telemetry.functions import transport
 from spark_telemetry.operators import history, payloads, quantiles, receiver, stats
 from spark_telemetry.operators.common import join_small
-from spark_telemetry.plans import health, publish, quality, reports, rollups
+from spark_telemetry.plans import daily, health, publish, quality, reports, rollups
 from spark_telemetry.schemas import POINT_COLUMNS, POINTS
 from spark_telemetry.session import work_path
 from spark_telemetry.streaming import flush, landing
@@ -29,6 +29,7 @@ from spark_telemetry.sources.settings import resolve_sink_settings as resolve_se
 from spark_telemetry.sources.tables import read_table
 
 MID_DAY = "2026-11-02T12:00:00Z"
+ARCHIVE_START = "2026-10-30T00:00:00Z"
 EVENING = "2026-11-02T18:00:00Z"
 
 
@@ -424,6 +425,17 @@ def report_history(spark, base):
     return spark.read.parquet(path).select(*POINT_COLUMNS)
 
 
+def report_history_by_day(spark, base):
+    """Every process's report at every tick of its application's period over the
+    archived days and the observed one, written day by day; each day starts from
+    the state that midnight left."""
+    root = work_path(spark, "daily-reports")
+    raw = _raw(spark, base).unionByName(read_table(spark, base, "observations_archive"))
+    clean = obs.land_clean(raw, f"{root}/clean")
+    return daily.DailyReports(clean, read_table(spark, base, "processes"), read_table(spark, base, "sink_settings"),
+                              ARCHIVE_START, history.DAY_END, root).run()
+
+
 # --- payloads and delivery ---------------------------------------------------
 
 def encode_payloads(spark, base, report_time=DEFAULT_REPORT_TIME):
@@ -468,6 +480,19 @@ def publish_report(spark, base):
     return publish.deliver(bodies, work_path(spark, "publish"), transport.LeftForRelay())
 
 
+def backfill_undelivered(spark, base):
+    """Every report that no receiver accepted, rebuilt as it stood at its own time.
+    The points are written and read back, with one body per report ready to send beside them."""
+    root = work_path(spark, "backfill")
+    wanted = publish.undelivered(read_table(spark, base, "deliveries"))
+    reports.reports_at(_landed(spark, base), read_table(spark, base, "processes"), read_table(spark, base, "sink_settings"),
+                       wanted).write.parquet(f"{root}/points")
+    points = spark.read.parquet(f"{root}/points")
+    bodies = payloads.encode_payloads(points).join(points.select("source", "url").distinct(), "source")
+    bodies.write.option("compression", "gzip").json(f"{root}/outbox")
+    return points
+
+
 # --- whole-history distributions ----------------------------------------------
 
 def histogram_full_quantiles(spark, base, report_time=DEFAULT_REPORT_TIME):

@@ -58,6 +58,7 @@ SENT_REPORTS = T.StructType([
 TABLES = {
     "deliveries": SENT_REPORTS,
     "observations": OBSERVATIONS,
+    "observations_archive": OBSERVATIONS,
     "processes": PROCESSES,
     "sink_settings": SINK_SETTINGS,
     "pushed_bodies": PUSHED_BODIES,

@@ -11,12 +11,14 @@ from spark_telemetry.functions.times import micros_lit
 from spark_telemetry.functions.transport import LeftForRelay
 from spark_telemetry.operators import history, points, quantiles, stats
 from spark_telemetry.plans import publish, reports
+from spark_telemetry.plans.daily import DailyReports
+from spark_telemetry.schemas import PROCESSES, SENT_REPORTS, SINK_SETTINGS
 from spark_telemetry.sources import observations as obs_src
 from spark_telemetry.sources.settings import resolve_sink_settings
 from spark_telemetry.sources.tables import read_table
 from spark_telemetry.operators.payloads import encode_payloads
 from tests.compare import assert_same_rows, with_parsed_json
-from tests.rows import frame, iso, obs
+from tests.rows import at, frame, iso, obs
 
 MINUTES = history.Ticks(iso(0), iso(240 * 60), 60)
 
@@ -163,3 +165,50 @@ def test_report_history_ticks_follow_application_period(spark, sf0001):
         p = periods[r["source"]]
         assert (r["hi"] - 1793577600) % p == 0 and (r["lo"] - 1793577600) % p == 0
         assert r["hi"] <= 1793664000 < r["hi"] + p
+
+
+def _settings(spark):
+    """Applications with a period that cuts days and rate buckets, with one over a day, and with none that works."""
+    options = [("a", "period", "7001"), ("a", "prefix", "pre"), ("b", "period", "2"), ("b", "unit", "DAYS"), ("c", "port", "x"), ("d", "period", "1800")]
+    sets = spark.createDataFrame([(i, app, option, value, at(0)) for i, (app, option, value) in enumerate(options)], SINK_SETTINGS)
+    return spark.createDataFrame([(f"{app}:1", app, "h", "executor", "1", at(0), None) for app in "abcd"], PROCESSES), sets
+
+
+def _rows_over_days(days, per_day=40):
+    rng = np.random.default_rng(3)
+    kinds = {"counter": "c", "gauge": "g", "meter": "m", "timer": "t", "histogram": "h"}
+    return [obs(f"{app}:1", name, kind, float(round(t, 3)), seq=i, amount=int(rng.integers(1, 99)), gauge=str(i))
+            for app in "abcde" for kind, name in kinds.items()
+            for i, t in enumerate(sorted(rng.uniform(3600 if app == "e" else -90, 86_400 * days, per_day)))
+            if not (app == "d" and 86_400 < t < 2 * 86_400)]
+
+
+def test_days_continue_each_other_and_can_be_rerun(spark, tmp_path):
+    procs, sets = _settings(spark)
+    clean = frame(spark, _rows_over_days(3)).withColumn("date", F.to_date("ts"))
+    daily = DailyReports(clean, procs, sets, iso(0), iso(3 * 86_400), str(tmp_path))
+    got = daily.run().toPandas()
+    assert len(daily.days()) == 4
+    daily.run_day(daily.days()[1])
+    again = spark.read.parquet(f"{tmp_path}/points").select(*got.columns)
+    assert_same_rows(with_parsed_json(again.toPandas()), with_parsed_json(got))
+    start = int(at(0).timestamp())
+    assert sorted(set(got[got["source"] == "a:1"]["timestamp"])) == [start + 7001 * k for k in range(1, 38)]
+    for seconds, sources in ((7001, "a"), (7001 * 13, "a"), (86_400, "de"), (2 * 86_400, "bde"), (7001 * 30, "a"), (3 * 86_400, "de")):
+        direct = reports.app_report(clean, procs, sets, iso(seconds)).where(F.col("source").isin([f"{s}:1" for s in sources]))
+        assert_same_rows(with_parsed_json(got[got["timestamp"] == start + seconds]), with_parsed_json(direct.toPandas()), digits=8)
+
+
+def test_undelivered_reports_are_rebuilt_as_they_stood(spark):
+    procs, sets = _settings(spark)
+    clean = frame(spark, _rows_over_days(1, 60))
+    start = int(at(0).timestamp())
+    tries = [("a:1", 500, 500), ("a:1", 500, None), ("a:1", 501, 200), ("a:1", 502, None), ("a:1", 502, 200), ("a:1", 40_003, 204),
+             ("b:1", 86_399, None), ("c:1", 9_000, None), ("d:1", -86_400, None), ("e:1", 3_599, None), ("e:1", 70_000, 404), ("z:1", 60, None)]
+    log = spark.createDataFrame([(i, "r", source, start + t, at(t), None, status, None, None) for i, (source, t, status) in enumerate(tries)], SENT_REPORTS)
+    got = reports.reports_at(clean, procs, sets, publish.undelivered(log)).toPandas()
+    assert set(zip(got["source"], got["timestamp"] - start)) == {("a:1", 500), ("a:1", 40_003), ("b:1", 86_399), ("e:1", 70_000)}
+    assert set(got["url"]) == {"http://127.0.0.1:1988/v1/push"}
+    for (source, time), rows in got.groupby(["source", "timestamp"]):
+        direct = reports.app_report(clean, procs, sets, iso(int(time) - start)).where(F.col("source") == source).toPandas()
+        assert_same_rows(with_parsed_json(rows.drop(columns="url")), with_parsed_json(direct), digits=8)
