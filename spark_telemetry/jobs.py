@@ -26,7 +26,7 @@ from spark_telemetry.streaming import flush, landing
 from spark_telemetry.sources import bodies as bodies_src
 from spark_telemetry.sources import observations as obs
 from spark_telemetry.sources.settings import resolve_sink_settings as resolve_settings
-from spark_telemetry.sources.tables import read_table
+from spark_telemetry.sources.tables import read_table, table_path
 
 MID_DAY = "2026-11-02T12:00:00Z"
 ARCHIVE_START = "2026-10-30T00:00:00Z"
@@ -50,11 +50,23 @@ def _valid(spark, base, *columns):
     return _raw(spark, base).where(obs.is_clean()).select(*obs.KEY_COLUMNS, *columns)
 
 
+_landed_at: dict[tuple, str] = {}
+
+
 def _landed(spark, base):
-    """Clean rows landed once under the checkpoint folder: for jobs whose
-    branches pass over the rows several times, so the de-duplication shuffle
-    runs once instead of once per branch."""
-    return obs.land_clean(_raw(spark, base), work_path(spark, "clean-observations"))
+    """Clean rows landed under the checkpoint folder: for jobs whose branches
+    pass over the rows several times, so the de-duplication shuffle runs once
+    instead of once per branch.  All jobs of an application share one copy for
+    as long as the raw table stays as it is."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, "observations"))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    state = (spark.sparkContext.applicationId, path.toString(), files.getFileStatus(path).getModificationTime(),
+             files.getContentSummary(path).getLength())
+    if state not in _landed_at:
+        target = work_path(spark, "clean-observations")
+        obs.land_clean(_raw(spark, base), target)
+        _landed_at[state] = target
+    return obs.read_landed(spark, _landed_at[state])
 
 
 # --- landing -----------------------------------------------------------------
@@ -187,16 +199,14 @@ def full_report(spark, base, report_time=DEFAULT_REPORT_TIME):
 
 def gauge_points(spark, base, report_time=DEFAULT_REPORT_TIME):
     """One point per gauge, skipping gauges whose value is an empty array."""
-    clean = _landed(spark, base)
-    return pts.report_points(clean, report_time, where=F.col("kind") == "gauge",
-                             identity=ident.source_identity(clean))
+    return pts.report_points(_clean(spark, base, ["amount", "gauge_json"]), report_time, where=F.col("kind") == "gauge",
+                             identity=ident.source_identity(_valid(spark, base)))
 
 
 def counter_points(spark, base, tags: str = "idc=lg", report_time=DEFAULT_REPORT_TIME):
     """One tagged point per counter with its lifetime total."""
-    clean = _landed(spark, base)
-    return pts.report_points(clean, report_time, tags=tags, where=F.col("kind") == "counter",
-                             identity=ident.source_identity(clean))
+    return pts.report_points(_clean(spark, base, ["amount", "gauge_json"]), report_time, tags=tags,
+                             where=F.col("kind") == "counter", identity=ident.source_identity(_valid(spark, base)))
 
 
 def flatten_snapshots(spark, base):
