@@ -39,6 +39,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that a page uses to hold its article, and those whose end closes whatever is open inside.
 ARTICLE = frozenset(("article", "main"))
 SPREAD = 1.0
+#: Share of the ratios' mean and deviation that a line must reach, in a marked article and elsewhere.
+IN_ARTICLE, ELSEWHERE = 0.02, 0.5
 
 
 class _Lines(HTMLParser):
@@ -95,7 +97,7 @@ class _Lines(HTMLParser):
         if at is None:
             return
         # an end tag of a phrase doesn't reach beyond the block it stands in
-        if tag not in BLOCKS and any(name in BLOCKS for name, _ in self.open[at + 1:]):
+        if tag not in BLOCKS and any(name in BLOCKS for name, *_ in self.open[at + 1:]):
             return
         for name, out, number in self.open[at:]:
             self.outside -= out
@@ -149,10 +151,11 @@ def _smoothed(ratios: list[float], spread: float) -> list[float]:
 def main_text(html: str, spread: float = SPREAD) -> str:
     """The article of one page: its blocks in page order, joined by one space.
 
-    White space within a block becomes one space.  In a marked article every line
-    belongs to the content, short ones too, unless it is links alone; elsewhere a
-    line does if its smoothed ratio reaches the mean over the page's lines scaled
-    by their spread.  If names would rule out all text, they rule out none.
+    White space within a block becomes one space.  A line belongs to the content if
+    its smoothed ratio reaches a share of the mean ratio and of the ratios' spread: half
+    elsewhere, but little in a marked article, whose short lines belong to it and whose
+    lists of links don't.  If a page's text is links alone, link text counts like other
+    text.  If names would rule out all text, they rule out none.
     """
     parser = _Lines()
     parser.feed(html)
@@ -161,10 +164,11 @@ def main_text(html: str, spread: float = SPREAD) -> str:
     found = parser.lines(parser.wrappers()) or parser.lines(set(range(len(parser.long))))
     marked = [line for line in found if line[3]]
     lines = marked or found
-    ratios = _smoothed([plain / max(tags, 1) for _, plain, tags, _ in lines], spread)
+    linked = not any(plain for _, plain, _, _ in lines)
+    ratios = _smoothed([(len(text) if linked else plain) / max(tags, 1) for text, plain, tags, _ in lines], spread)
     mean = sum(ratios) / max(len(ratios), 1)
     deviation = math.sqrt(sum((r - mean) ** 2 for r in ratios) / max(len(ratios), 1))
-    threshold = 0.0 if marked else min(deviation, mean) / 2
+    threshold = min(deviation, mean) * (IN_ARTICLE if marked else ELSEWHERE)
     return " ".join(text for (text, _, _, _), ratio in zip(lines, ratios) if ratio > threshold)
 
 
