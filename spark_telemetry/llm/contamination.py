@@ -6,7 +6,7 @@ threshold are found with block-max WAND (Ding and Suel): blocks of items are ski
 where the best that a passage's words could add stays below it (the "live blocks" of
 Dimopoulos, Nepomnyachiy and Suel), and pivots skip items in the others.  A hit counts
 if the passage also holds the item's words, both of its first half, the question, and of
-its second, the answer: in the item's order, whatever stands between them, or in unbroken
+its second, the answer, within a stretch little longer than the item: in the item's order, whatever stands between them, or in unbroken
 five-word runs, whatever their order.  A changed word so costs one word.
 """
 
@@ -82,6 +82,7 @@ class ItemIndex:
         total, mean, seen = benchmark or (len(counts), sum(len(words) for _, words in self.items) / max(len(counts), 1),
                                           Counter(word for count in counts for word in count))
         self.numbers = {word: number for number, word in enumerate(seen)}
+        self.own = [np.array([self.numbers[word] for word in count]) for count in counts]
         self.lists: list[dict[int, list[tuple[int, float]]]] = [defaultdict(list) for _ in seen]
         for item, count in enumerate(counts):
             norm = K1 * (1 - B + B * count.total() / mean)
@@ -147,16 +148,32 @@ class ItemIndex:
             total += found
         return total / len(words)
 
+    def best_share(self, item: int, words: list[bytes], known: np.ndarray) -> float:
+        """The highest share of an item's words in any stretch of a passage a quarter longer than the item.
+
+        Stretches begin at a word of the item and hold enough of its words; those that begin
+        within the spare quarter of the one before are covered by it."""
+        length = len(self.items[item][1])
+        spare = max(2, length // 4)
+        own = np.isin(known, self.own[item])
+        sums = np.concatenate([[0], np.cumsum(own)])
+        ends = np.minimum(np.arange(len(own)) + length + spare, len(own))
+        share, free = 0.0, 0
+        for start in np.flatnonzero(own & (sums[ends] - sums[:-1] >= self.overlap * length - 1e-9)).tolist():
+            if start >= free and share < 1:
+                part = words[start:start + length + spare]
+                share, free = max(share, self.held_share(item, part, b" " + b" ".join(part) + b" ")), start + spare // 2 + 1
+        return share
+
     def search(self, text: bytes) -> dict[int, tuple[float, float]]:
         """Verified items of one text: number -> (BM25 score, share of the item's words)."""
         words, found = plain_words(text), {}
         known = np.array([self.numbers.get(word, -1) for word in words], np.int64)
         for passage, blocks in groupby(self.live_blocks(known), itemgetter(0)):
             place = slice(passage * self.stride, (passage + 2) * self.stride)
-            own, held_words = b"", set(known[place].tolist()) - {-1}
+            held_words = set(known[place].tolist()) - {-1}
             for item, score in chain.from_iterable(self.retrieve(held_words, block) for _, block in blocks):
-                own = own or b" " + b" ".join(words[place]) + b" "
-                if share := self.held_share(item, words[place], own):
+                if share := self.best_share(item, words[place], known[place]):
                     found[item] = max(found.get(item, (0.0, 0.0)), (score, share))
         return found
 
