@@ -1,8 +1,8 @@
 """Cut a corpus into shards of near-equal size by histogram sort.
 
-Every document has a sort key: its text's hash, then its id's hash, so copies of
-a text lie side by side and even a text that makes up much of the corpus can be
-cut.  Splitters are found by counting: the exact bytes below candidate keys are
+Every document has a sort key: its text's hash, then its id's hash, then that of its
+place in the table.  So copies of a text lie side by side, and even a text or a repeated
+row that makes up much of the corpus can be cut.  Splitters are found by counting: the exact bytes below candidate keys are
 summed across all partitions, the candidates around each wanted share are
 refined, and counting stops when every splitter is within tolerance (Kale and
 Solomonik, "Highly scalable parallel sorting").  Only then are the documents
@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spark_telemetry.operators.common import materialize
+from spark_telemetry.session import work_path
 
-#: Bits of a sort key; half from the text, half from the id.
+#: Bits of a sort key; half from the text, half from the id and, at the end, the row.
 KEY_BITS = 60
+ROW_BITS = 10
 #: Bits by which every round of counting narrows the candidate keys.
 PROBE_BITS = 10
 #: Bytes that one task should sort and number.
@@ -28,10 +29,11 @@ SLICE_BYTES = 16_000_000
 
 
 def sort_key(text: Column, id_: Column) -> Column:
-    """A non-negative number; equal texts share its upper half."""
-    half = KEY_BITS // 2
-    upper = F.shiftleft(F.shiftrightunsigned(F.xxhash64(text), 64 - half), half)
-    return upper.bitwiseOR(F.shiftrightunsigned(F.xxhash64(id_), 64 - half))
+    """A non-negative number; equal texts share its upper half, equal rows all but the last bits."""
+    half, key = KEY_BITS // 2, F.lit(0)
+    for part, bits in ((text, half), (id_, half - ROW_BITS), (F.monotonically_increasing_id(), ROW_BITS)):
+        key = F.shiftleft(key.cast("long"), bits).bitwiseOR(F.shiftrightunsigned(F.xxhash64(part), 64 - bits))
+    return key
 
 
 def splitters(rows: DataFrame, parts: int, tolerance: float = 0.005, copies_tolerance: float = 0.02) -> list[int]:
@@ -90,13 +92,17 @@ def shard_documents(docs: DataFrame, shards: int, tolerance: float = 0.005, id_c
     ``doc`` is the whole input row, whatever its columns are named.  ``size`` is
     the UTF-8 length of the text (a null text has none) plus 16 for its record.
     Shards from 0 hold near-equal bytes; slots count from 0 without a gap.
-    Copies of a text share a shard unless that would set the sizes apart.
-    Rows equal in id and text are placed one after the other.
+    Copies of a text share a shard unless that would set the sizes apart.  Null
+    texts are copies of each other, and repeated rows each have a place.  The keyed rows
+    are written first, so that counting and placing see the same ones.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 16
     keyed = docs.select(F.struct(*docs.columns).alias("doc"), sort_key(F.col(text_col), F.col(id_col)).alias("key"),
                         size.alias("size"))
-    sizes = materialize(keyed.select("key", "size"))
+    path = work_path(docs.sparkSession, "keyed-documents")
+    keyed.write.parquet(path)
+    keyed = docs.sparkSession.read.schema(keyed.schema).parquet(path)
+    sizes = keyed.select("key", "size")
     bounds = splitters(sizes, shards, tolerance)
     total = sizes.agg(F.sum("size")).first()[0] or 0
     # slots are numbered slice by slice; the id's bits deal out also the copies of one text
