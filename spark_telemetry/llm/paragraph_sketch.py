@@ -76,14 +76,14 @@ def likeness(one: str, two: str) -> Column:
     """Share of paragraphs that two columns of paragraph digests have in common, 0 to 1.
 
     Long texts are compared part by part, some bits of a digest naming its part; they are
-    divided in two steps, so that no text is passed over once for every part.  A part
-    that no size of sketch resolves counts as wholly different."""
+    divided in two steps, so that no text is passed over once for every part.  The digests
+    of a part that no size of sketch resolves are compared one by one."""
     larger = f"greatest(size({one}), size({two}))"
     coarse = _divided(one, two, f"cast(ceil(sqrt({larger} / {PART_PARAGRAPHS})) as int)", 0)
     fine = _divided("whole.a", "whole.b", f"greatest(1, cast(ceil(greatest(size(whole.a), size(whole.b)) / {PART_PARAGRAPHS}) as int))", 12)
     tries = ", ".join(_differing_sql("pair.a", "pair.b", *size) for size in SIZES)
     differing = f"""aggregate({coarse}, 0, (total, whole) -> total + aggregate({fine}, 0,
-        (sum, pair) -> sum + coalesce({tries}, size(pair.a) + size(pair.b))))"""
+        (sum, pair) -> sum + coalesce({tries}, size(array_except(pair.a, pair.b)) + size(array_except(pair.b, pair.a)))))"""
     return F.expr(f"1D - ({differing}) / (size({one}) + size({two}))")
 
 
