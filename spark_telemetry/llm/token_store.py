@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,16 +33,31 @@ from spark_telemetry.session import work_path
 
 #: Tokens after which a block of documents is closed; a longer document has a block of its own.
 BLOCK_TOKENS = 2_000_000
-#: Text pieces whose ids a task remembers before it starts afresh.
+#: Text pieces whose ids a task remembers before it drops those that came up once.
 REMEMBERED = 1_000_000
-#: Pieces put together at a time, so that a batch of long texts needs little memory.
-PIECES_AT_ONCE = 500_000
+#: Bytes of text cut into pieces at a time, so that a batch of long texts needs little memory.
+BYTES_AT_ONCE = 4_000_000
+#: New pieces that are encoded as one text.
+PIECES_JOINED = 1_000
 BLOCK_SCHEMA = ("part int, number int, first_id long, last_id long, documents array<long>, tokens long, "
                 "level_bits array<int>, levels binary, prints binary, places binary, ends binary, width int, payload binary")
 
 _FIRST = "\ud800"  # marks the piece a text begins with; no decoded text has this character
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_SPACE_RUN = re.compile(r" \s")
+_SPACE_RUN = r" [\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+
+
+class _Numbers(dict):
+    """Numbers pieces as they first come up; ``new`` has those whose ids aren't known yet."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = number = len(self)
+        self.new.append(piece)
+        return number
 
 
 class PieceEncoder:
@@ -55,75 +71,91 @@ class PieceEncoder:
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.tails = {t: self.tokenizer.encode(t, add_special_tokens=False).ids for t in ".,"}
-        self.forget()
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a token is written with a character for every byte
+        self.bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.tails = {t: vocabulary[t] for t in ".,"}
+        self.numbers = _Numbers()
+        self.ids = np.empty(0, np.uint32)
+        self.starts, self.lengths, self.seen = (np.empty(0, np.int64) for _ in range(3))
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.ids = np.empty(0, np.uint32)
-        self.starts = np.empty(0, np.int64)
-        self.lengths = np.empty(0, np.int64)
-
-    def learn(self, pieces: list[str]) -> None:
-        new = [p for p in set(pieces) if p not in self.numbers]
-        # a stop or comma behind a letter or digit is always a token of its own
-        stems = [p[:-1] if p[-1:] in self.tails and p[-2:-1].isalnum() else p for p in new]
-        unknown = list(set(stems).difference(self.numbers))
-        texts = [p[1:] if p[:1] == _FIRST else " " + p for p in unknown]
-        ids_of = {p: e.ids for p, e in zip(unknown, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))}
-        for stem in set(stems).intersection(self.numbers):
-            n = self.numbers[stem]
-            ids_of[stem] = self.ids[self.starts[n]:self.starts[n] + self.lengths[n]].tolist()
-        found = [ids_of[s] if s is p else ids_of[s] + self.tails[p[-1]] for p, s in zip(new, stems)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-
-    def _look_up(self, pieces: list[str], ends: list[int]) -> list[np.ndarray]:
-        """The ids of all pieces, cut after each of the given numbers of pieces."""
-        try:
-            numbers = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
-        except KeyError:
-            if len(self.numbers) > REMEMBERED:
-                self.forget()
-            self.learn(pieces)
-            numbers = np.fromiter(map(self.numbers.__getitem__, pieces), np.int64, len(pieces))
+        """Keep the pieces that came up again, unless they are over half of all."""
+        kept = np.flatnonzero(self.seen > 1)
+        if len(kept) > REMEMBERED // 2:
+            kept = kept[:0]
+        names, self.numbers = list(self.numbers), _Numbers()
+        self.numbers.update(zip([names[i] for i in kept], range(len(kept))))
+        self.ids, self.seen = self._ids(kept), self.seen[kept] // 2
+        self.lengths = self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _ids(self, numbers: np.ndarray) -> np.ndarray:
+        """The ids of pieces, one after the other."""
         lengths = self.lengths[numbers]
-        after = np.cumsum(lengths)
-        ids = self.ids[np.repeat(self.starts[numbers] - after + lengths, lengths) + np.arange(lengths.sum())]
-        return np.split(ids, np.concatenate([[0], after])[ends])[:-1]
-
-    def encode_all(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """The ids of every text, in order."""
-        pieces, ends, begun = [], [], []  # begun: ids of a long text's first parts
-        for text in texts:
-            for part in _parts(text):
-                pieces += part
-                if len(pieces) > PIECES_AT_ONCE:
-                    *whole, rest = self._look_up(pieces, [*ends, len(pieces)])
-                    for ids in whole:
-                        yield np.concatenate([*begun, ids])
-                        begun = []
-                    begun.append(rest)
-                    pieces, ends = [], []
-            ends.append(len(pieces))
-        for ids in self._look_up(pieces, ends):
-            yield np.concatenate([*begun, ids])
-            begun = []
-
-
-def _parts(text: str) -> Iterator[list[str]]:
-    """The pieces of a text, about a million characters at a time."""
-    mark, at = _FIRST, 0
-    while at < len(text):
-        cut = _LONE_SPACE.search(text, at + 1_000_000) if len(text) - at > 1_000_000 else None
-        part = text[at:cut.start() if cut else None]
-        pieces = _LONE_SPACE.split(part) if _SPACE_RUN.search(part) else part.split(" ")
-        pieces[0] = mark + pieces[0]
-        yield pieces
-        mark, at = "", cut.end() if cut else len(text)
+        return self.ids[np.repeat(self.starts[numbers] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())]
+
+    def _store(self, numbers: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> None:
+        self.starts[numbers], self.lengths[numbers] = len(self.ids) + np.cumsum(lengths) - lengths, lengths
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+
+    def _tokens(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids every piece has, and all of them.
+
+        Pieces are encoded many at a time, as one text; the bytes behind the ids tell them apart."""
+        texts = [p[1:] if p[:1] == _FIRST else " " + p for p in pieces]
+        # white space at an end could join the next piece's
+        own = [i for i, p in enumerate(pieces) if p[:1] == _FIRST or not p or p[0].isspace() or p[-1].isspace()]
+        cuts = sorted({0, len(pieces), *own, *(i + 1 for i in own), *range(0, len(pieces), PIECES_JOINED)})
+        joined = ["".join(texts[i:j]) for i, j in zip(cuts, cuts[1:])]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), np.int64)
+        ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(text.encode()) for text in texts]), "right")
+        return np.diff(ends, prepend=0), ids
+
+    def learn(self) -> None:
+        """Find the ids of all new pieces.  A stop or comma behind a letter or digit is always a
+        token of its own, so such a piece goes by the word before it, which may be new too."""
+        new, known = self.numbers.new, len(self.lengths)
+        stems = np.fromiter((self.numbers[p[:-1]] if p[-1:] in self.tails and p[-2:-1].isalnum() else -1 for p in new), np.int64)
+        self.starts, self.lengths, self.seen = (np.concatenate([a, np.zeros(len(new), np.int64)])
+                                                for a in (self.starts, self.lengths, self.seen))
+        whole, tailed = np.flatnonzero(stems < 0), np.flatnonzero(stems >= 0)
+        self._store(known + whole, *self._tokens([new[i] for i in whole]))
+        lengths = self.lengths[stems[tailed]] + 1
+        ids, last = np.empty(lengths.sum(), np.int64), np.zeros(lengths.sum(), bool)
+        last[np.cumsum(lengths) - 1] = True
+        ids[~last], ids[last] = self._ids(stems[tailed]), [self.tails[new[i][-1]] for i in tailed]
+        self._store(known + tailed, lengths, ids)
+        self.numbers.new = []
+
+    def _encode(self, pieces: pa.ListArray) -> list[np.ndarray]:
+        """The ids of every text, given as its pieces."""
+        flat, offsets = pieces.flatten(), np.concatenate([[0], np.cumsum(pieces.value_lengths().to_numpy())])
+        if len(self.numbers) > REMEMBERED:
+            self.forget()
+        coded = flat.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        numbers[offsets[:-1]] = [self.numbers[_FIRST + p] for p in flat.take(pa.array(offsets[:-1])).to_pylist()]
+        if self.numbers.new:
+            self.learn()
+        self.seen += np.bincount(numbers, minlength=len(self.seen))
+        return np.split(self._ids(numbers), np.concatenate([[0], np.cumsum(self.lengths[numbers])])[offsets[1:-1]])
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of every text, in order; a null text has none."""
+        texts = pc.fill_null(texts, "")
+        group = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // BYTES_AT_ONCE
+        cuts = [0, *np.flatnonzero(np.diff(group)) + 1, len(texts)]
+        for start, end in zip(cuts, cuts[1:]):
+            part = texts.slice(start, end - start)
+            runs = pc.match_substring_regex(part, _SPACE_RUN)
+            found = iter(self._encode(pc.split_pattern(part.filter(pc.invert(runs)), " "))) if not pc.all(runs).as_py() else iter(())
+            odd = [_LONE_SPACE.split(text) for text in part.filter(runs).to_pylist()]
+            others = iter(self._encode(pa.array(odd, pa.list_(pa.string()))) if odd else ())
+            for run in runs.to_pylist():
+                yield next(others if run else found)
 
 
 @lru_cache(maxsize=1)
@@ -205,8 +237,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                             ("levels", pa.binary()), ("prints", pa.binary()), ("places", pa.binary()), ("ends", pa.binary()),
                             ("width", pa.int32()), ("payload", pa.binary())])
         for batch in batches:
-            texts = (text or "" for text in batch.column(1).to_pylist())
-            for id_, found in zip(batch.column(0).to_pylist(), encoder.encode_all(texts)):
+            for id_, found in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 ids.append(id_)
                 encoded.append(np.append(found, np.uint32(end_id)).astype(f"<u{width}"))
                 size += len(encoded[-1])

@@ -12,6 +12,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -120,6 +121,34 @@ def test_shards_are_even_and_gapless(docs, rows):
     assert max(sizes.values()) - min(sizes.values()) <= 2 * largest
 
 
+def test_copies_of_one_row_are_cut_apart(spark):
+    rows = [(i, f"text {i} " + "x" * (i % 90), "", "", "") for i in range(700)] + [(7, "the same row " * 8, "", "", "")] * 300 + [(None, None, "", "", "")] * 5
+    placed = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA).repartition(6), 10).collect()
+    sizes, slots = Counter(), defaultdict(list)
+    for r in placed:
+        sizes[r.shard] += r.size
+        slots[r.shard].append(r.slot)
+    assert Counter((r.doc.doc_id, r.doc.text) for r in placed) == Counter((r[0], r[1]) for r in rows)
+    assert len(sizes) == 10 and max(sizes.values()) < 1.1 * min(sizes.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_pieces_encode_like_whole_texts(tokenizer):
+    rng, encoder = random.Random(2), token_store.PieceEncoder(tokenizer)
+    parts = [" ", "  ", "\n", "\t", "word", "é", "日本", "\u00a0", ".", ",", "'s", "12", "\u3000", "\x85", "\x1c", "\x0b", "<|endoftext|>", "a.", "b,", " x", "\r\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(5_000)]
+    wanted = [e.ids for e in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [list(ids) for ids in encoder.encode_all(pa.array(texts))] == wanted
+
+
+def test_forgotten_pieces_are_learned_again(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_store, "REMEMBERED", 50)
+    encoder = token_store.PieceEncoder(tokenizer)
+    texts = [" ".join(f"w{i * j % 97}, again" for j in range(30)) for i in range(40)]
+    wanted = [e.ids for e in encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert [list(ids) for i in range(0, 40, 4) for ids in encoder.encode_all(pa.array(texts[i:i + 4]))] == wanted
+
+
 def test_token_store_round_trip(spark, docs, rows, tokenizer):
     path = work_path(spark, "store")
     token_store.write_tokens(docs, path, tokenizer)
@@ -188,6 +217,24 @@ def test_related_articles_are_not_the_article():
     assert page_text.main_text(page) == "Body"
 
 
+def test_any_nesting_of_tags_is_read():
+    rng = random.Random(1)
+    tags = "span b i a p div article main ul li table td h1 nav aside script style br img header em".split()
+    for _ in range(3_000):
+        parts = [rng.choice([f"<{rng.choice(tags)}>", f"</{rng.choice(tags)}>", f"<{rng.choice(tags)} class='header x'>", "word ", "<", "&amp;"])
+                 for _ in range(rng.randint(1, 25))]
+        page_text.main_text("".join(parts))
+    assert page_text.main_text("<span><b>x</span>") == "x"
+    assert page_text.main_text("<body><article><a href='/'>Only a link</a></article></body>") == "Only a link"
+
+
+def test_lists_of_links_leave_an_article():
+    links = "".join(f"<li><a href='/{i}'>Read this other page {i}</a></li>" for i in range(12))
+    body = "<p>" + "Many words of the article. " * 9 + "</p>"
+    text = page_text.main_text(f"<main><h1>Title</h1>{body}{body}<ul>{links}</ul></main>")
+    assert text.startswith("Title Many words") and "other page 6" not in text
+
+
 def test_licence_phrases_and_notices():
     found = license_scan.scan(b"Under the MIT-License; see GNU general public license. CC BY 4.0")
     assert found["phrases"] == [(2, "mit"), (5, "gpl"), (9, "cc-by")]
@@ -237,6 +284,33 @@ def test_items_with_a_changed_word_are_found():
         assert number in index.search(moved) and not index.search(question)
 
 
+def test_scattered_words_are_no_benchmark_item():
+    """A long item lengthens the passages, but a short one must stand in a stretch of its own length."""
+    short = "what is the capital of the country"
+    index = contamination.ItemIndex([(1, " ".join(f"w{i}" for i in range(300))), (2, short)])
+    scattered = ("people asked what happened is now the reason for that big old capital in one part of this very large and also "
+                 "the rather poor country there")
+    assert not index.search(scattered.encode())
+    assert list(index.search(f"so {short} then".encode()).values()) == [(1.0, 1.0)]
+
+
+def test_found_items_equal_every_stretch():
+    """Every stretch of an item's length and a quarter is compared with every item."""
+    rng = random.Random(9)
+    words = [f"w{i}" for i in range(40)]
+    items = [(i, " ".join(rng.choices(words, k=rng.choice([8, 9, 30])))) for i in range(25)]
+    index = contamination.ItemIndex(items, threshold=0.5)
+    for _ in range(150):
+        own = index.items[rng.randrange(len(items))][1]
+        text = rng.choices(words, k=rng.randint(0, 30)) + [rng.choice(words) if rng.random() < 0.12 else w.decode() for w in own] + rng.choices(words, k=9)
+        split = [w.encode() for w in text]
+        certain = {item for item, (_, wanted) in enumerate(index.items) for at in range(len(split))
+                   if index.held_share(item, (part := split[at:at + len(wanted)]), b" " + b" ".join(part) + b" ")}
+        possible = {item for item, (_, wanted) in enumerate(index.items) for at in range(len(split))
+                    if index.held_share(item, (part := split[at:at + len(wanted) + max(2, len(wanted) // 4)]), b" " + b" ".join(part) + b" ")}
+        assert certain <= set(index.search(" ".join(text).encode())) <= possible
+
+
 def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
     rng = random.Random(6)
     words = ["".join(rng.choices("bcdfgklmnprst", k=4)) for _ in range(60)]
