@@ -35,6 +35,13 @@ def strip_name(name, remove) -> Column:
     return F.replace(_col(name), F.coalesce(_col(remove), F.lit("")), F.lit(""))
 
 
+def shared_metric(name, app_key, executor_id) -> Column:
+    """``name`` without a leading ``<app_key>.<executor_id>.``, so that all processes of an
+    application share their metrics; names of processes without these ids stay whole."""
+    own = removal_text(app_key, executor_id)
+    return F.when(F.startswith(_col(name), own), F.substr(_col(name), F.length(own) + 1)).otherwise(_col(name))
+
+
 def qualify(*parts) -> Column:
     """Join the parts with dots, leaving out null and empty parts."""
     return F.concat_ws(".", *[F.nullif(_col(p), F.lit("")) for p in parts])

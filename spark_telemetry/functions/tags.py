@@ -23,11 +23,14 @@ def tag_entries(tags) -> Column:
     return F.transform(pieces, entry)
 
 
+def last_entries(tags) -> Column:
+    """The entries of :func:`tag_entries` with every key once; a repeated key keeps its last value."""
+    entries = tag_entries(tags)
+    return F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, i + F.lit(2), F.greatest(F.size(entries), F.lit(1))),
+        lambda later: later["tag_key"] == e["tag_key"]))
+
+
 def tag_map(tags) -> Column:
     """Map of tag key to value; a repeated key keeps its last value."""
-    entries = tag_entries(tags)
-    return F.map_from_entries(F.transform(
-        F.filter(entries, lambda e, i: ~F.exists(
-            F.slice(entries, i + F.lit(2), F.greatest(F.size(entries), F.lit(1))),
-            lambda later: later["tag_key"] == e["tag_key"])),
-        lambda e: F.struct(e["tag_key"], e["tag_value"])))
+    return F.map_from_entries(F.transform(last_entries(tags), lambda e: F.struct(e["tag_key"], e["tag_value"])))

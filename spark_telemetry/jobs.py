@@ -291,6 +291,11 @@ def app_counter_rollup(spark, base):
     return rollups.app_counter_rollup(_landed(spark, base), read_table(spark, base, "processes"))
 
 
+def app_peak_usage(spark, base):
+    """The most that every application used of each gauge at one moment."""
+    return rollups.app_peak_usage(_valid(spark, base, "gauge_json"), read_table(spark, base, "processes"))
+
+
 def identity_mismatch(spark, base):
     """Processes whose derived identity disagrees with the cluster manager."""
     return rollups.identity_mismatch(_valid(spark, base), read_table(spark, base, "processes"))
@@ -379,6 +384,24 @@ def straggler_executors(spark, base):
     return health.straggler_executors(_clean(spark, base, ["amount"]), read_table(spark, base, "processes"))
 
 
+def timer_regressions(spark, base):
+    """Timers of the observed day against those of the archived days before."""
+    archive = read_table(spark, base, "observations_archive")
+    named = _valid(spark, base).unionByName(archive.where(obs.is_clean()).select(*obs.KEY_COLUMNS))
+    return health.timer_regressions(obs.clean_rows(archive, ["amount"]), _clean(spark, base, ["amount"]),
+                                    read_table(spark, base, "processes"), ident.source_identity(named))
+
+
+def tag_timelines(spark, base, start="2026-11-02T00:00:00Z", end="2026-11-04T00:00:00Z"):
+    """Received series that share a tag, combined minute by minute over two days."""
+    return receiver.tag_timelines(_points(spark, base), start, end)
+
+
+def unusual_values(spark, base):
+    """Every received value scored against its series' last hour."""
+    return receiver.unusual_values(_points(spark, base))
+
+
 def parse_tags(spark, base):
     """Tag key and value rows of every received point."""
     return receiver.parse_tags(_points(spark, base))

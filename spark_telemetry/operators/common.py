@@ -64,3 +64,32 @@ def latest_n(df: DataFrame, keys, order, n: int, grain_micros: int = 60_000_000,
               .drop("_grain", "_from_grain"))
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return recent.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def with_next(df: DataFrame, keys, block: str, order: str, name: str) -> DataFrame:
+    """Add ``name``: the next greater ``order`` within the row's group, null for the last row.
+
+    ``block`` is a column that never falls as ``order`` rises.  Rows are lined up within
+    their block only and a block's last row looks up the first of the next block, so a
+    group that holds a large share of all rows is spread over many tasks.  Keys aren't
+    null and no ``order`` repeats within a group."""
+    firsts = df.groupBy(*keys, block).agg(F.min(order).alias("_first"))
+    later = firsts.select(*keys, block, F.lead("_first").over(Window.partitionBy(*keys).orderBy(block)).alias("_later"))
+    following = F.lead(order).over(Window.partitionBy(*keys, block).orderBy(order))
+    return (join_small(df, later, on=[*keys, block])
+            .withColumn(name, F.coalesce(following, F.col("_later"))).drop("_later"))
+
+
+def with_running_sums(df: DataFrame, keys, block: str, order: str, sums: dict) -> DataFrame:
+    """Add, for every column in ``sums``, its sum over the group's rows up to and with this one
+    by ``order``, under the name that ``sums`` gives.
+
+    Blocks are those of :func:`with_next`: each block's sum is taken first, and rows add up
+    within their block only, on top of what the earlier blocks hold."""
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    held = df.groupBy(*keys, block).agg(*[F.sum(c).alias(f"_{c}") for c in sums])
+    carried = held.select(*keys, block, *[F.coalesce(F.sum(f"_{c}").over(earlier), F.lit(0)).alias(f"_{c}") for c in sums])
+    upto = Window.partitionBy(*keys, block).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (join_small(df, carried, on=[*keys, block])
+            .withColumns({name: F.col(f"_{c}") + F.sum(c).over(upto) for c, name in sums.items()})
+            .drop(*[f"_{c}" for c in sums]))

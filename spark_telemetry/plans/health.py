@@ -1,4 +1,4 @@
-"""Health of receivers and executors: slow or failing deliveries, straggling machines."""
+"""Health of receivers, executors and operations: slow or failing deliveries, straggling machines, slower timers."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from spark_telemetry.functions.distribution import quantile_rank_pair
+from spark_telemetry.functions.names import removal_text, shared_metric, strip_name
 from spark_telemetry.functions.times import DEFAULT_REPORT_TIME
-from spark_telemetry.operators.common import join_small
+from spark_telemetry.operators.common import join_small, materialize, with_running_sums
 
 LATENCY_QUANTILES = (("median_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99))
 
@@ -53,8 +54,7 @@ def straggler_executors(clean: DataFrame, processes: DataFrame, report_time=DEFA
             .groupBy("source", "name").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("double")).alias("total")))
     executors = (processes.where("role = 'executor' and app_key is not null and executor_id is not null")
                  .select("source", "app_key", "executor_id"))
-    own = F.concat("app_key", F.lit("."), "executor_id", F.lit("."))
-    metric = F.when(F.startswith("name", own), F.substr("name", F.length(own) + 1)).otherwise(F.col("name"))
+    metric = shared_metric("name", "app_key", "executor_id")
     means = (join_small(sums, executors, on="source").groupBy("app_key", metric.alias("metric"), "source", "executor_id")
              .agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n") / 1e9).alias("mean_seconds")))
     peers = Window.partitionBy("app_key", "metric")
@@ -71,3 +71,38 @@ def straggler_executors(clean: DataFrame, processes: DataFrame, report_time=DEFA
     return (ranked.withColumn("peer_seconds", peer)
             .select("app_key", "metric", "source", "executor_id", "n", "mean_seconds", "peer_seconds",
                     F.when(F.col("peer_seconds") != 0, F.try_divide("mean_seconds", "peer_seconds")).alias("slowdown")))
+
+
+def timer_regressions(before: DataFrame, after: DataFrame, processes: DataFrame, identity: DataFrame) -> DataFrame:
+    """Every timer metric's durations in one period against those in another, over all processes.
+
+    ``slower`` is the chance that a duration from ``after`` exceeds one from ``before``, equal
+    ones counting half (the Mann-Whitney statistic as a share): 0.5 means no change.  Names
+    lose the ids of known processes, otherwise those that ``identity`` derives from names.
+
+    All values count, but no metric is sorted in one task: equal durations are counted
+    first, and running counts are taken within narrow ranges of durations."""
+    ids = identity.select("source", removal_text("app_id", "executor_id").alias("derived"))
+    known = processes.select("source", "app_key", F.col("executor_id").alias("known_id"), F.lit(True).alias("known"))
+    metric = F.when(F.col("known"), shared_metric("name", "app_key", "known_id")).otherwise(strip_name("name", "derived"))
+    sides = [rows.where("kind = 'timer' and amount is not null").select("source", "name", "amount", F.lit(i).alias("new"))
+             for i, rows in enumerate((before, after))]
+    # Ranges are 0.4 % wide and rise with the duration.
+    width = F.floor(F.signum("amount") * F.log1p(F.abs(F.col("amount").cast("double"))) * 256)
+    counts = materialize(
+        join_small(sides[0].unionByName(sides[1]), ids.join(known, "source", "left"), on="source", how="left")
+        .groupBy(metric.alias("metric"), "amount").agg(F.count_if(F.col("new") == 0).alias("old"), F.count_if(F.col("new") == 1).alias("new"))
+        .withColumn("range", width))
+    ranked = with_running_sums(counts, ["metric"], "range", "amount", {"old": "rank_before", "new": "rank_after"})
+    sizes = counts.groupBy("metric").agg(F.sum("old").alias("n_before"), F.sum("new").alias("n_after"))
+
+    def quantile(side, q):
+        low, high, weight = quantile_rank_pair(F.col(f"n_{side}"), q)
+        below, above = (F.min(F.when(F.col(f"rank_{side}") >= r, F.col("amount"))) for r in (low, high))
+        return (below + F.max(weight) * (above - below)) / 1e9
+
+    smaller = F.col("rank_before") - F.col("old") / 2
+    slower = F.try_divide(F.sum(F.col("new") * smaller), F.col("n_before").cast("double") * F.col("n_after"))
+    return join_small(ranked, sizes, on="metric").groupBy("metric", "n_before", "n_after").agg(
+        *[quantile(side, q).alias(f"{name}_{side}") for name, q in (("median", 0.5), ("p95", 0.95)) for side in ("before", "after")],
+        slower.alias("slower"))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spark_telemetry.functions.names import shared_metric
 from spark_telemetry.functions.times import DEFAULT_REPORT_TIME
-from spark_telemetry.operators.common import join_small
+from spark_telemetry.operators.common import join_small, materialize, with_next, with_running_sums
 from spark_telemetry.operators.identity import source_identity, with_stripped
 from spark_telemetry.operators.stats import counter_totals, moving_rates, timer_summary
-from spark_telemetry.functions.json_values import is_empty_array
+from spark_telemetry.functions.json_values import is_empty_array, json_number
 
 # Points a snapshot of each kind contributes to a report.
 POINTS_PER_KIND = {"gauge": 1, "counter": 1, "histogram": 11, "meter": 5, "timer": 15}
@@ -92,3 +93,32 @@ def hourly_counter_deltas(clean: DataFrame) -> DataFrame:
             .groupBy("source", "name", hour.alias("hour"))
             .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("delta"),
                  F.count(F.lit(1)).alias("n_updates")))
+
+
+def app_peak_usage(valid: DataFrame, processes: DataFrame) -> DataFrame:
+    """The most that an application's processes held of every gauge at one moment.
+
+    A gauge holds its value until its next update or the end of its process.  Every start
+    and end of a value is a change of the application's total, so the totals are running
+    sums over the changes in time order.  A value that isn't a number counts for nothing
+    but ends the one before.  Repeated rows of an update change nothing."""
+    def hour(ts):
+        return F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
+
+    apps = processes.where("app_key is not null").select("source", "app_key", "executor_id", "stopped_ts")
+    latest = F.max_by("gauge_json", F.struct("seq", "obs_id")).alias("gauge_json")
+    updates = valid.where("kind = 'gauge'").groupBy("source", "name", "ts").agg(latest).withColumn("hour", hour("ts"))
+    values = (join_small(with_next(updates, ["source", "name"], "hour", "ts", "next_ts"), apps, on="source")
+              .select("source", "app_key", shared_metric("name", "app_key", "executor_id").alias("metric"),
+                      json_number("gauge_json").alias("value"), "ts", F.least("next_ts", "stopped_ts").alias("until")))
+    held = materialize(values.where("value is not null and (until is null or ts < until)"))
+
+    usage = ["app_key", "metric"]
+    start, end = (F.struct(F.col(ts).alias("ts"), (F.col("value") * sign).alias("change"), F.lit(sign).alias("opened"))
+                  for ts, sign in (("ts", 1), ("until", -1)))
+    changes = (held.select(*usage, F.inline(F.array(start, end))).where("ts is not null")
+               .groupBy(*usage, "ts").agg(F.sum("change").alias("change"), F.sum("opened").alias("opened")))
+    totals = with_running_sums(changes.withColumn("hour", hour("ts")), usage, "hour", "ts", {"change": "total", "opened": "open"})
+    peaks = totals.where("open > 0").groupBy(*usage).agg(F.max("total").alias("peak"), F.max_by("ts", "total").alias("peak_ts"))
+    singles = held.groupBy(*usage).agg(F.count_distinct("source").alias("n_sources"), F.max("value").alias("max_single"))
+    return singles.join(peaks, usage).select(*usage, "n_sources", "max_single", "peak", "peak_ts")
