@@ -181,9 +181,7 @@ def test_scores_count_every_token(docs, rows, tokenizer):
 
 def test_sketches_tell_the_share_of_common_paragraphs(docs):
     pairs = paragraph_sketch.with_next_text(docs.where("doc_id != 304"))
-    found = pairs.select("text", "next_text", paragraph_sketch.paragraphs(F.col("text")).alias("a"),
-                         paragraph_sketch.paragraphs(F.col("next_text")).alias("b")).select(
-        "text", "next_text", paragraph_sketch.likeness("a", "b").alias("near")).collect()
+    found = _compared(pairs)
 
     def parts(text):
         return set(re.split(r"(?<=[.!?])[ ]+|\n+", text))
@@ -193,6 +191,35 @@ def test_sketches_tell_the_share_of_common_paragraphs(docs):
         assert r.near == pytest.approx(1 - len(one ^ two) / (len(one) + len(two)))
 
 
+def _compared(pairs):
+    """Sketches of two texts, read back from their fingerprints and compared."""
+    names = {"a": "text", "b": "next_text"}
+    sketched = (pairs.withColumns({c: paragraph_sketch.paragraphs(F.col(text)) for c, text in names.items()})
+                .withColumns({f"{c}_sketch": paragraph_sketch.sketch(c) for c in names})
+                .withColumns({f"{c}_print": paragraph_sketch.fingerprint(f"{c}_sketch") for c in names}))
+    read = sketched.withColumns({f"{c}_sketch": paragraph_sketch.read_fingerprint(f"{c}_print") for c in names})
+    return read.withColumns({"near": paragraph_sketch.likeness("a_sketch", "b_sketch"),
+                             "differing": paragraph_sketch.differing_paragraphs("a_sketch", "b_sketch")}).collect()
+
+
+def test_fingerprints_give_back_the_differing_paragraphs(spark):
+    lines = [f"line {i}" for i in range(3000)]
+    texts = [(lines, lines[:-1] + ["x"]), (lines, lines[:5]), (lines[:40], lines[20:60]), (lines[:1], [""]), (lines[:300], lines[300:600])]
+    pairs = spark.createDataFrame([("\n".join(a), "\n".join(b)) for a, b in texts], "text string, next_text string")
+    for r in _compared(pairs):
+        assert sorted(r.differing) == sorted(set(r.a) ^ set(r.b))
+        assert r.near == pytest.approx(1 - len(set(r.a) ^ set(r.b)) / (len(r.a) + len(r.b)))
+        assert (r.a_print == r.b_print) == (r.text == r.next_text)
+
+
+def test_digests_that_share_all_cells_are_kept(spark):
+    """Two digests that differ only in the bits that name a part; a text this short has one part."""
+    digests = spark.range(1).select(F.expr("transform(array(5L, 5L + shiftleft(1L, 20), 77L), h -> shiftleft(h, 24) | (xxhash64(h) & 16777215L))").alias("a"))
+    row = digests.withColumn("s", paragraph_sketch.sketch("a")).withColumn("none", paragraph_sketch.sketch("array(0L)")).select(
+        "a", "s", paragraph_sketch.differing_paragraphs("s", "none").alias("differing")).first()
+    assert [p.third for p in row.s] == [0] and set(row.a) <= set(row.differing)
+
+
 def test_main_text_keeps_the_article_only():
     page = """<html><head><title>T</title><script>var a="<p>x</p>"</script></head><body><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><h1>Head &amp; line</h1><p>First   <b>bold</b> words.<p>Second.</p>
