@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -14,12 +14,17 @@ from spark_telemetry.operators.common import join_small, materialize, with_runni
 LATENCY_QUANTILES = (("median_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99))
 
 
+def _narrow_range(value: str) -> Column:
+    """Number of the range that a value falls in: ranges are 0.4 % wide and rise with the value."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * 256)
+
+
 def delivery_latency(deliveries: DataFrame) -> DataFrame:
     """Attempts, failures and response times (milliseconds) of every receiver.
 
     A send fails unless its status is 200.  Only sends with a status and an end have
-    a response time.  Quantiles are exact: equal times are counted first, then ranked,
-    so a busy receiver costs one row per distinct time."""
+    a response time.  Quantiles are exact: equal times are counted first, then ranked
+    within narrow ranges of times, so that no task ranks a busy receiver alone."""
     ok = F.col("status").eqNullSafe(200)
     took = F.when(F.col("status").isNotNull(), F.unix_micros("done_ts") - F.unix_micros("sent_ts"))
     sends = deliveries.select("receiver", "sent_ts", "delivery_id", ok.alias("ok"), took.alias("took"))
@@ -31,9 +36,8 @@ def delivery_latency(deliveries: DataFrame) -> DataFrame:
     since = (join_small(sends, totals.select("receiver", "last_ok"), on="receiver")
              .where(F.col("last_ok").isNull() | (moment > F.col("last_ok")))
              .groupBy("receiver").agg(F.count(F.lit(1)).alias("failures_since_ok")))
-    upto = Window.partitionBy("receiver").orderBy("took")
-    times = (sends.where("took is not null").groupBy("receiver", "took").agg(F.count(F.lit(1)).alias("copies"))
-             .withColumn("rank", F.sum("copies").over(upto)))
+    counted = sends.where("took is not null").groupBy("receiver", "took").agg(F.count(F.lit(1)).alias("copies"))
+    times = with_running_sums(counted.withColumn("range", _narrow_range("took")), ["receiver"], "range", "took", {"copies": "rank"})
     picked = []
     for name, q in LATENCY_QUANTILES:
         low, high, weight = quantile_rank_pair(F.col("n"), q)
@@ -87,12 +91,10 @@ def timer_regressions(before: DataFrame, after: DataFrame, processes: DataFrame,
     metric = F.when(F.col("known"), shared_metric("name", "app_key", "known_id")).otherwise(strip_name("name", "derived"))
     sides = [rows.where("kind = 'timer' and amount is not null").select("source", "name", "amount", F.lit(i).alias("new"))
              for i, rows in enumerate((before, after))]
-    # Ranges are 0.4 % wide and rise with the duration.
-    width = F.floor(F.signum("amount") * F.log1p(F.abs(F.col("amount").cast("double"))) * 256)
     counts = materialize(
         join_small(sides[0].unionByName(sides[1]), ids.join(known, "source", "left"), on="source", how="left")
         .groupBy(metric.alias("metric"), "amount").agg(F.count_if(F.col("new") == 0).alias("old"), F.count_if(F.col("new") == 1).alias("new"))
-        .withColumn("range", width))
+        .withColumn("range", _narrow_range("amount")))
     ranked = with_running_sums(counts, ["metric"], "range", "amount", {"old": "rank_before", "new": "rank_after"})
     sizes = counts.groupBy("metric").agg(F.sum("old").alias("n_before"), F.sum("new").alias("n_after"))
 
