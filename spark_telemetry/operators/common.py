@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Largest number of rows a lookup table may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and cut the lineage, so a
@@ -28,17 +25,6 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> Data
     return big.join(small, on=on, how=how)
 
 
-def join_counted(big: DataFrame, small: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a lookup table, broadcasting it only when its counted row count is
-    at most ``max_rows``.  The lookup table is materialized first so the count
-    and the join read the same rows; use when the big side must not shuffle."""
-    small = materialize(small)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
-
-
 def latest_n(df: DataFrame, keys, order, n: int, grain_micros: int = 60_000_000,
              ts: str = "ts") -> DataFrame:
     """The last ``n`` rows of every group by ``order`` (ascending order; the
