@@ -92,6 +92,14 @@ def test_report_history_last_tick_equals_app_report(spark, sf0001):
     assert_same_rows(with_parsed_json(last), with_parsed_json(direct))
 
 
+def test_report_history_names_series_before_they_become_points(spark):
+    """Lookups meet one row per series and tick, not every point."""
+    procs, sets = _settings(spark)
+    hist = reports.report_history(frame(spark, _hand_rows()), procs, sets, iso(0), iso(600))
+    plan = hist._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("Join")
+
+
 def test_exact_quantiles_match_brute_force(spark, sf001):
     clean = obs_src.read_clean(spark, sf001)
     got = quantiles.histogram_full_quantiles(clean).toPandas()
